@@ -154,6 +154,11 @@ BUSINESS_CODES = tuple(f"B{i:02d}" for i in range(1, 30))
 FRAUD_LABELS = ("Fraud_1", "Fraud_2", "FRAUD", "High_risk_0", "botattack")
 
 
+def utc(year: int, month: int, day: int) -> dt.datetime:
+    """Midnight UTC of a date, as an aware datetime (literals then ignore the session zone)."""
+    return dt.datetime(year, month, day, tzinfo=dt.timezone.utc)
+
+
 @dataclass(frozen=True)
 class Period:
     """Half-open UTC interval ``[start, end)``."""
@@ -195,7 +200,7 @@ class Config:
 
     as_of: dt.date = dt.date(2023, 8, 1)
     period: Period = field(
-        default_factory=lambda: Period(dt.datetime(2023, 1, 1), dt.datetime(2023, 8, 1))
+        default_factory=lambda: Period(utc(2023, 1, 1), utc(2023, 8, 1))
     )
     # How many days before as_of a snapshot still counts as current.
     snapshot_days: int = 1
@@ -213,6 +218,10 @@ class Config:
     def snapshot_floor(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.snapshot_days)
 
+    @property
+    def label_start_ts(self) -> dt.datetime:
+        return utc(self.label_start.year, self.label_start.month, self.label_start.day)
+
     @property
     def chargeback_floor(self) -> dt.datetime:
         return self.period.start - dt.timedelta(days=self.chargeback_lookback_days)

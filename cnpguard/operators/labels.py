@@ -19,7 +19,7 @@ from cnpguard.operators.snapshots import latest_snapshot, newest_per_key
 
 def label_chargebacks(chargebacks: DataFrame, cfg: Config) -> DataFrame:
     """Newest version of each 'CHARGEBACKS' chargeback since the label start, any snapshot."""
-    start = F.lit(cfg.label_start)
+    start = F.lit(cfg.label_start_ts)
     kept = chargebacks.where(
         (F.col("charge_type") == "CHARGEBACKS") & (F.col("ts") >= start) & (F.col("original_txn_ts") >= start)
     )

@@ -107,7 +107,7 @@ def payments_disabled_merchants(merchants: DataFrame, cfg: Config) -> DataFrame:
 def merchant_gpv_status(current: DataFrame, merchants: DataFrame, cfg: Config) -> DataFrame:
     """Successful volume and count since the label start, and the payments-disabled status."""
     gpv = (
-        current.where(is_successful() & (F.col("ts") >= F.lit(cfg.label_start)))
+        current.where(is_successful() & (F.col("ts") >= F.lit(cfg.label_start_ts)))
         .groupBy("merchant_id")
         .agg(
             F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("gpv_amount"),
@@ -125,7 +125,7 @@ def merchant_gpv_status(current: DataFrame, merchants: DataFrame, cfg: Config) -
 def merchant_decline_totals(current: DataFrame, cfg: Config) -> DataFrame:
     """Declined attempts since the label start, with no amount floor."""
     return (
-        current.where(is_declined() & (F.col("ts") >= F.lit(cfg.label_start)))
+        current.where(is_declined() & (F.col("ts") >= F.lit(cfg.label_start_ts)))
         .groupBy("merchant_id")
         .agg(
             F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("decline_amount"),

@@ -18,6 +18,7 @@ from cnpguard.operators import features as feat
 from cnpguard.operators import labels as lab
 from cnpguard.operators import merchants as mer
 from cnpguard.operators import payments as pay
+from cnpguard.session import configure
 from cnpguard.sources.tables import SourceTables, output_path, write_and_reload
 
 
@@ -25,7 +26,7 @@ class RunContext:
     """Source tables of one folder plus the intermediate tables derived from them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config = DEFAULT):
-        self.spark = spark
+        self.spark = configure(spark)
         self.source_dir = source_dir
         self.cfg = cfg
         self.t = SourceTables(spark, source_dir)

@@ -33,8 +33,8 @@ def approx_chargeback_totals(spark: SparkSession, source_dir: str, cfg: Config =
     ctx = RunContext(spark, source_dir, cfg)
     kept = ctx.t.chargebacks.where(
         (F.col("charge_type") == "CHARGEBACKS")
-        & (F.col("ts") >= F.lit(cfg.label_start))
-        & (F.col("original_txn_ts") >= F.lit(cfg.label_start))
+        & (F.col("ts") >= F.lit(cfg.label_start_ts))
+        & (F.col("original_txn_ts") >= F.lit(cfg.label_start_ts))
     )
     counts = kept.groupBy("merchant_id").agg(
         F.approx_count_distinct("chargeback_id", rsd=0.01).cast("long").alias("cb_count_approx")

@@ -8,6 +8,7 @@ loudly instead of silently changing a type.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cached_property
 
@@ -116,6 +117,19 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def dataset_tag(source_dir: str) -> str:
+    """Stable folder name for state kept per source dataset (persistent tables, checkpoints)."""
+    norm = os.path.normpath(source_dir)
+    digest = hashlib.md5(norm.encode()).hexdigest()[:10]
+    base = "".join(ch if ch.isalnum() else "_" for ch in os.path.basename(norm)) or "root"
+    return f"{base}-{digest}"
+
+
+def dataset_path(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Warehouse folder of state that belongs to one source dataset."""
+    return output_path(spark, f"{name}/{dataset_tag(source_dir)}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write a result table; CSV output carries a header row."""
