@@ -32,19 +32,12 @@ def payment_feature_table(
 ) -> DataFrame:
     """All payment-level features of the spine, one row per ``txn_id``, no nulls left."""
     hist = feat.all_history_features(current, spine, declines, chargebacks, payouts, bank_accounts, cfg)
-    rates = feat.history_rate_features(hist, cfg)
-    classes = feat.payment_source_class(current, spine).select("txn_id", "subtype_code")
-    channels = feat.payment_channel_flags(current, spine).select(
-        "txn_id", "channel_code", "store_flag", "plugin_flag", "standalone_flag", "invoicing_flag"
-    )
-    elapsed = feat.elapsed_day_features(current, spine, first_attempts).drop("merchant_id")
+    with_rates = feat.history_rate_features(hist, cfg, keep=True)
+    attrs = feat.payment_attributes(current, spine, first_attempts)
     df = (
         spine.select("txn_id", "amount")
-        .join(hist, "txn_id", "inner")
-        .join(rates, "txn_id", "left")
-        .join(classes, "txn_id", "left")
-        .join(channels, "txn_id", "left")
-        .join(elapsed, "txn_id", "left")
+        .join(with_rates, "txn_id", "inner")
+        .join(attrs, "txn_id", "left")
         .join(urls.select("merchant_id", "has_url"), "merchant_id", "left")
     )
     keys = list(KEYS) + ["amount"]

@@ -15,6 +15,8 @@ from cnpguard import config as C
 from cnpguard.config import Config
 from cnpguard.operators.history import (
     as_decimal_total,
+    cents,
+    from_cents,
     event_copies,
     horizon_suffix,
     micros,
@@ -45,7 +47,7 @@ def lifetime_gpv_events(current: DataFrame) -> DataFrame:
         "merchant_id",
         micros("ts"),
         {
-            "lifetime_gpv_amount": F.col("amount"),
+            "lifetime_gpv_amount": cents(F.col("amount")),
             "_lifetime_gpv_amounts": F.col("amount").isNotNull().cast("long"),
             "lifetime_gpv_count": F.lit(1).cast("long"),
         },
@@ -61,7 +63,7 @@ def rolling_gpv_events(current: DataFrame, cfg: Config) -> DataFrame:
     cnp = current.where(is_successful() & is_card_not_present())
     return event_copies(
         cnp, "merchant_id", micros("ts"),
-        {"gpv_amount": F.col("amount"), "gpv_count": F.lit(1).cast("long")},
+        {"gpv_amount": cents(F.col("amount")), "gpv_count": F.lit(1).cast("long")},
         cfg.horizons_days, lifetime=False,
     )
 
@@ -73,7 +75,7 @@ def rolling_gpv_measures(cfg: Config) -> list[str]:
 def decline_events(declines: DataFrame, cfg: Config) -> DataFrame:
     return event_copies(
         declines, "merchant_id", micros("ts"),
-        {"decline_amount": F.col("amount"), "decline_count": F.lit(1).cast("long")},
+        {"decline_amount": cents(F.col("amount")), "decline_count": F.lit(1).cast("long")},
         cfg.horizons_days, lifetime=True,
     )
 
@@ -85,7 +87,7 @@ def decline_measures(cfg: Config) -> list[str]:
 def chargeback_events(chargebacks: DataFrame, cfg: Config) -> DataFrame:
     return event_copies(
         chargebacks, "merchant_id", micros("ts"),
-        {"cb_amount": F.col("amount"), "cb_count": F.lit(1).cast("long")},
+        {"cb_amount": cents(F.col("amount")), "cb_count": F.lit(1).cast("long")},
         cfg.horizons_days, lifetime=False,
     )
 
@@ -97,7 +99,7 @@ def chargeback_measures(cfg: Config) -> list[str]:
 def payout_events(payouts: DataFrame) -> DataFrame:
     return plain_events(
         payouts, "merchant_id", micros("ts"),
-        {"payout_amount_lifetime": F.col("amount"), "payout_count_lifetime": F.lit(1).cast("long")},
+        {"payout_amount_lifetime": cents(F.col("amount")), "payout_count_lifetime": F.lit(1).cast("long")},
     )
 
 
@@ -138,8 +140,8 @@ def lifetime_gpv(current: DataFrame, spine: DataFrame, cfg: Config) -> DataFrame
     out = _run(spine, [lifetime_gpv_events(current)], LIFETIME_GPV_MEASURES, cfg)
     return out.select(
         "merchant_id", "txn_id", "ts",
-        F.when(F.col("_lifetime_gpv_amounts") > 0, F.col("lifetime_gpv_amount"))
-        .cast("decimal(28,2)").alias("lifetime_gpv_amount"),
+        F.when(F.col("_lifetime_gpv_amounts") > 0, from_cents(F.col("lifetime_gpv_amount")))
+        .alias("lifetime_gpv_amount"),
         F.col("lifetime_gpv_count").cast("long").alias("lifetime_gpv_count"),
     )
 
@@ -205,8 +207,8 @@ def all_history_features(
               + _names("decline_count", h) + _names("cb_count", h) + ["payout_count_lifetime"]
               + (BANK_MEASURES if bank_accounts is not None else []))
     lifetime_amount = (
-        F.when(F.col("_lifetime_gpv_amounts") > 0, F.col("lifetime_gpv_amount"))
-        .cast("decimal(28,2)").alias("lifetime_gpv_amount")
+        F.when(F.col("_lifetime_gpv_amounts") > 0, from_cents(F.col("lifetime_gpv_amount")))
+        .alias("lifetime_gpv_amount")
     )
     return _finish(out, amounts, counts, extra=[F.col("ts"), lifetime_amount])
 
@@ -218,9 +220,11 @@ def _pct(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
 
 
-def history_rate_features(features: DataFrame, cfg: Config) -> DataFrame:
+def history_rate_features(features: DataFrame, cfg: Config, keep: bool = False) -> DataFrame:
     """Decline and chargeback rates in percent from history sums and counts (missing as 0).
 
+    With ``keep`` the history columns stay beside the rates (no self-join needed).
+
     Decline rates: ``100 * declines / (declines + GPV)``, 0 when there are no declines.
     Chargeback rates: ``100 * chargebacks / lifetime GPV``, 0 with no chargebacks and
     null when chargebacks are positive over a zero denominator.
@@ -244,7 +248,7 @@ def history_rate_features(features: DataFrame, cfg: Config) -> DataFrame:
         for x in h:
             cb = z(f"cb_{kind}_{x}")
             cols.append(F.when(cb == 0, F.lit(0.0)).otherwise(_pct(cb, z(den))).alias(f"cb_rate_{kind}_{x}"))
-    return features.select("txn_id", *cols)
+    return features.select("*" if keep else "txn_id", *cols)
 
 
 # ---- payment attributes -------------------------------------------------------------
@@ -322,19 +326,44 @@ def payment_channel_flags(current: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
-def elapsed_day_features(current: DataFrame, spine: DataFrame, first_attempts: DataFrame) -> DataFrame:
+def elapsed_days(ts: Column, since_created: Column, first_attempt: Column) -> tuple[Column, Column]:
     """Fractional days since merchant creation (may be negative) and since the first attempt (>= 0)."""
+    day = F.lit(float(C.DAY_US))
+    created = (micros(ts) - micros(since_created)).cast("double") / day
+    first = (micros(ts) - micros(first_attempt)).cast("double") / day
+    return created, F.when(first.isNull() | (first < 0), F.lit(0.0)).otherwise(first)
+
+
+def elapsed_day_features(current: DataFrame, spine: DataFrame, first_attempts: DataFrame) -> DataFrame:
     rows = spine.select("txn_id", "merchant_id", "ts").join(
         current.select("txn_id", "merchant_created_ts"), "txn_id", "left"
     ).join(first_attempts, "merchant_id", "left")
-    day = F.lit(float(C.DAY_US))
-    since_created = (micros("ts") - micros("merchant_created_ts")).cast("double") / day
-    since_first = (micros("ts") - micros("first_attempt_ts")).cast("double") / day
+    created, first = elapsed_days(F.col("ts"), F.col("merchant_created_ts"), F.col("first_attempt_ts"))
     return rows.select(
-        "txn_id", "merchant_id",
-        since_created.alias("days_since_created"),
-        F.when(since_first.isNull() | (since_first < 0), F.lit(0.0)).otherwise(since_first)
-        .alias("days_since_first_attempt"),
+        "txn_id", "merchant_id", created.alias("days_since_created"), first.alias("days_since_first_attempt")
+    )
+
+
+def payment_attributes(current: DataFrame, spine: DataFrame, first_attempts: DataFrame) -> DataFrame:
+    """Subtype and channel codes, service flags and elapsed days of each spine payment, in one join."""
+    rows = spine.select("txn_id", "merchant_id", "ts").join(
+        current.select("txn_id", "presence", "source_package", "service_type", "org_id", "merchant_created_ts"),
+        "txn_id", "left",
+    ).join(first_attempts, "merchant_id", "left")
+    svc, org = F.col("service_type"), F.col("org_id")
+    _, channel_code = channel_of(org)
+    created, first = elapsed_days(F.col("ts"), F.col("merchant_created_ts"), F.col("first_attempt_ts"))
+    subtype = normalised_subtype(F.col("presence"), source_class(F.col("source_package")))
+    return rows.select(
+        "txn_id",
+        subtype_code(subtype).alias("subtype_code"),
+        channel_code.alias("channel_code"),
+        _flag(svc.contains(C.SERVICE_STORE)).alias("store_flag"),
+        _flag(svc.contains(C.SERVICE_PLUGIN)).alias("plugin_flag"),
+        _flag(svc.isNull() | svc.contains(C.SERVICE_STANDALONE)).alias("standalone_flag"),
+        _flag(svc.contains(C.SERVICE_INVOICING) & (org == C.PLATFORM_ORG)).alias("invoicing_flag"),
+        created.alias("days_since_created"),
+        first.alias("days_since_first_attempt"),
     )
 
 

@@ -179,5 +179,16 @@ def totals_before(
     )
 
 
+def cents(amount: Column) -> Column:
+    """Exact integer cents of a ``decimal(18,2)`` amount; long sums stay in fast primitive code."""
+    return (amount * F.lit(100)).cast("long")
+
+
+def from_cents(total: Column) -> Column:
+    """Exact ``decimal(28,2)`` dollars from a total in cents."""
+    return (total.cast(T.DecimalType(28, 0)) / F.lit(100)).cast(T.DecimalType(28, 2))
+
+
 def as_decimal_total(col: str) -> Column:
-    return F.col(col).cast(T.DecimalType(28, 2)).alias(col)
+    """A summed cents measure as exact ``decimal(28,2)`` dollars."""
+    return from_cents(F.col(col)).alias(col)

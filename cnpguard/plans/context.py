@@ -44,6 +44,16 @@ class RunContext:
         """Write the spine table to the warehouse and read it back."""
         return write_and_reload(self.spine, output_path(self.spark, "payment_spine"))
 
+    def materialise(self) -> RunContext:
+        """Write current payments and the spine once and read them back.
+
+        Wide jobs use both in many branches; reading the written tables (with column
+        pruning) replaces re-running the snapshot window and the tender join in each.
+        """
+        self.current = write_and_reload(self.current, output_path(self.spark, "current_payments"))
+        self.spine = self.stored_spine()
+        return self
+
     @cached_property
     def declines(self) -> DataFrame:
         return pay.declined_payments(self.current, self.spine, self.cfg)

@@ -47,13 +47,13 @@ def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> Data
 
 def payment_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """All payment-level features of the spine, defaults filled, written as a table."""
-    ctx = RunContext(spark, source_dir, cfg)
+    ctx = RunContext(spark, source_dir, cfg).materialise()
     return write_and_reload(build_payment_features(ctx), output_path(spark, "payment_features"))
 
 
 def full_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Payment features with onboarding, bank and shopper features, written as the model table."""
-    ctx = RunContext(spark, source_dir, cfg)
+    ctx = RunContext(spark, source_dir, cfg).materialise()
     return write_and_reload(build_full_features(ctx), output_path(spark, "model_features"))
 
 
@@ -86,7 +86,7 @@ class _Training:
     """Materialised inputs of a training run: model rows with features, splits, weights."""
 
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config):
-        ctx = RunContext(spark, source_dir, cfg)
+        ctx = RunContext(spark, source_dir, cfg).materialise()
         self.cfg = cfg
         full = write_and_reload(build_full_features(ctx), output_path(spark, "model_features"))
         pop = ctx.model_population.select("txn_id", "class", "amount")

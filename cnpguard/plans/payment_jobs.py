@@ -97,7 +97,7 @@ def elapsed_day_features(spark: SparkSession, source_dir: str, cfg: Config = DEF
 
 def history_rate_features(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Rates from the GPV, decline and chargeback histories, computed in one timeline pass."""
-    ctx = RunContext(spark, source_dir, cfg)
+    ctx = RunContext(spark, source_dir, cfg).materialise()
     hist = feat.all_history_features(
         ctx.current, ctx.spine, ctx.declines, ctx.history_chargebacks, ctx.payouts, None, cfg
     )
