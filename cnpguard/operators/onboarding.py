@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cnpguard import config as C
-from cnpguard.functions.text import list_head, list_pair, ordinal_code, substring_flags
+from cnpguard.functions.text import clean_list, list_head, list_pair, ordinal_code, substring_flags
 from cnpguard.operators.snapshots import latest_snapshot, newest_per_key
 
 APP_VAR_COLUMNS = C.ONBOARDING_DOUBLES + C.ONBOARDING_CATEGORIES + C.ONBOARDING_LISTS
@@ -133,10 +133,14 @@ def onboarding_numeric_defaults(collapsed: DataFrame) -> DataFrame:
 
 
 def risk_code_flags(collapsed: DataFrame) -> list[Column]:
-    """One case-sensitive 0/1 flag per representative and business risk code."""
-    rep = substring_flags(F.col("representative_codes"), C.REPRESENTATIVE_CODES,
+    """One case-sensitive 0/1 flag per representative and business risk code.
+
+    The list text is cleaned of brackets, quotes and spaces first, as for the other
+    list-encoded variables; null text gives 0.
+    """
+    rep = substring_flags(clean_list(F.col("representative_codes")), C.REPRESENTATIVE_CODES,
                           [f"rep_code_{c.lower()}" for c in C.REPRESENTATIVE_CODES], case_insensitive=False)
-    bus = substring_flags(F.col("business_codes"), C.BUSINESS_CODES,
+    bus = substring_flags(clean_list(F.col("business_codes")), C.BUSINESS_CODES,
                           [f"biz_code_{c.lower()}" for c in C.BUSINESS_CODES], case_insensitive=False)
     return rep + bus
 

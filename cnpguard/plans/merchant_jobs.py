@@ -40,6 +40,12 @@ def list_heads(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> D
     return onb.list_heads(_collapsed(RunContext(spark, source_dir, cfg)))
 
 
+def risk_code_flags(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Per application, one 0/1 flag for each representative and business risk code."""
+    collapsed = _collapsed(RunContext(spark, source_dir, cfg))
+    return collapsed.select("application_id", *onb.risk_code_flags(collapsed))
+
+
 def phone_identity_codes(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return onb.phone_identity_codes(_collapsed(RunContext(spark, source_dir, cfg)))
 
