@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 # Source package names and the source class each maps to, by exact match.
 SOURCE_CLASS_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -211,8 +212,10 @@ class Config:
     label_start: dt.date = dt.date(2022, 4, 1)
     label_rules: LabelRules = field(default_factory=LabelRules)
     model: ModelParams = field(default_factory=ModelParams)
-    # Width of the time buckets that split one merchant's history across tasks.
-    history_bucket_us: int = DAY_US
+    # Width of the time buckets that split one merchant's history across tasks. Results
+    # do not depend on it; narrower buckets bound the largest sorted group of a busy
+    # merchant, while the per-merchant prefix pass sees at most one row per bucket.
+    history_bucket_us: int = HOUR_US
 
     @property
     def snapshot_floor(self) -> dt.date:
