@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -145,10 +146,14 @@ def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
 
 
 def cross_validate_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Refit on each split and average nine test metrics (null-valued splits left out)."""
+    """Refit on each split and average nine test metrics (null-valued splits left out).
+
+    The splits are fitted concurrently on the one session, as independent Spark jobs;
+    each writes its scored test side before its metrics are read.
+    """
     run = _Training(spark, source_dir, cfg)
-    per_split = None
-    for split in range(1, cfg.model.n_splits + 1):
+
+    def evaluate(split: int) -> DataFrame:
         model = run.fit(split)
         scored = mdl.score(model, run.side(split, "test"), cfg.model.threshold)
         scored = write_and_reload(scored.select("txn_id", "merchant_id", "ts", "amount", "class", "probability",
@@ -164,8 +169,14 @@ def cross_validate_classifier(spark: SparkSession, source_dir: str, cfg: Config
             F.col("precision").alias("amount_precision"), F.col("recall").alias("amount_recall"),
             F.col("queue_rate").alias("amount_queue_rate"),
         )
-        row = _one_row(c, m, a)
-        per_split = row if per_split is None else per_split.unionByName(row)
+        return _one_row(c, m, a)
+
+    splits = range(1, cfg.model.n_splits + 1)
+    with ThreadPoolExecutor(max_workers=cfg.model.n_splits) as pool:
+        rows = list(pool.map(evaluate, splits))
+    per_split = rows[0]
+    for row in rows[1:]:
+        per_split = per_split.unionByName(row)
     metrics = per_split.columns
     stacked = per_split.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in metrics])).alias("m")
