@@ -83,7 +83,7 @@ def txn_metrics(scored: DataFrame) -> DataFrame:
     return agg.select("payments", *_rates(F.col("_flagged"), F.col("_ff"), F.col("_fraud"), F.col("payments")))
 
 
-def approx_txn_metrics(scored: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_txn_metrics(scored: DataFrame, rsd: float = 0.01) -> DataFrame:
     """:func:`txn_metrics` from HyperLogLog++ distinct counts (fixed-size state per task)."""
     agg = scored.agg(
         F.approx_count_distinct("txn_id", rsd).alias("payments_approx"),

@@ -91,5 +91,7 @@ def build_merchant_master(
     return master.join(_collapsed(ctx), "application_id", "left").withColumnRenamed("application_id", "merchant_id")
 
 
-def merchant_master(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return build_merchant_master(RunContext(spark, source_dir, cfg))
+def merchant_master(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+                    shopper_rollups: Sequence[DataFrame] = ()) -> DataFrame:
+    """The wide merchant table; ``shopper_rollups`` are one-row-per-shopper tables to attach."""
+    return build_merchant_master(RunContext(spark, source_dir, cfg), shopper_rollups)
