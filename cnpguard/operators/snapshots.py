@@ -19,8 +19,9 @@ def latest_snapshot(df: DataFrame, snap_col: str = "snap_date", scope: Sequence[
 
     Overall, the maximum is a scalar aggregate joined back by broadcast (one row), so
     the scan is filtered without a shuffle of the table. Within a scope, the
-    per-scope maxima (one row per scope value) are joined back the same way; a null
-    scope value is its own group.
+    per-scope maxima (one row per scope value) are joined back by a join that adaptive
+    execution broadcasts only when the maxima prove small at run time; a null scope
+    value is its own group.
     """
     if not scope:
         top = df.agg(F.max(snap_col).alias("_top"))
@@ -28,7 +29,7 @@ def latest_snapshot(df: DataFrame, snap_col: str = "snap_date", scope: Sequence[
     keys = list(scope)
     tops = df.groupBy(*keys).agg(F.max(snap_col).alias("_top"))
     cond = [df[k].eqNullSafe(tops[k]) for k in keys] + [df[snap_col] == tops["_top"]]
-    return df.join(F.broadcast(tops), cond, "left_semi")
+    return df.join(tops, cond, "left_semi")
 
 
 def recent_snapshots(df: DataFrame, floor: dt.date, snap_col: str = "snap_date") -> DataFrame:
