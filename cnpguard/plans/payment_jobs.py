@@ -90,6 +90,13 @@ def routing_risk(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) ->
     return mer.routing_risk(RunContext(spark, source_dir, cfg).bank_accounts)
 
 
+def routing_risk_distribution(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Merchants with a bank account per routing watch-list code, with their share."""
+    codes = mer.routing_risk(RunContext(spark, source_dir, cfg).bank_accounts)
+    counts = codes.groupBy("routing_risk").agg(F.count(F.lit(1)).alias("merchants"))
+    return share_of_total(counts, "merchants", "share")
+
+
 def elapsed_day_features(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     ctx = RunContext(spark, source_dir, cfg)
     return feat.elapsed_day_features(ctx.current, ctx.spine, ctx.first_attempts)
