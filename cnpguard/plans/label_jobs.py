@@ -58,6 +58,13 @@ def merchant_closures(spark: SparkSession, source_dir: str, cfg: Config = DEFAUL
     return RunContext(spark, source_dir, cfg).closures
 
 
+def closure_reason_distribution(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Merchants with volume per closing reason (null when none), with their share."""
+    closures = RunContext(spark, source_dir, cfg).closures
+    counts = closures.groupBy("closing_reason").agg(F.count(F.lit(1)).alias("merchants"))
+    return lab.share_of_total(counts, "merchants", "share")
+
+
 def merchant_risk_rates(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return RunContext(spark, source_dir, cfg).risk_rates
 
