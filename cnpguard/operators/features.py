@@ -382,7 +382,9 @@ def latest_chargebacks(chargebacks: DataFrame, cfg: Config) -> DataFrame:
     newest = newest_per_key(
         recent, ["chargeback_id"], [F.col("updated_ts").desc_nulls_last(), F.col("amount_minor").asc()]
     )
-    return newest.select("merchant_id", "chargeback_id", "ts", minor_to_major(F.col("amount_minor"), -1).alias("amount"))
+    return newest.select(
+        "merchant_id", "chargeback_id", "ts", minor_to_major(F.col("amount_minor"), -1).alias("amount")
+    )
 
 
 def minor_to_major(col: Column, sign: int = 1) -> Column:

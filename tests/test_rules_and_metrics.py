@@ -52,8 +52,10 @@ def test_decline_and_chargeback_rates(spark):
 
 def test_ratio_buckets(spark):
     pairs = [(1, 0), (5, 4), (4, 4), (3, 4), (2, 4), (1, 4), (1, 5), (0, 4)]
-    df = spark.createDataFrame([(str(i), s, o) for i, (o, s) in enumerate(pairs)], "shopper_id string, sites long, orders long")
-    got = [r["ratio_bucket_code"] for r in site_order_ratio_bucket(df).orderBy(F.col("shopper_id").cast("int")).collect()]
+    df = spark.createDataFrame([(str(i), s, o) for i, (o, s) in enumerate(pairs)],
+                               "shopper_id string, sites long, orders long")
+    ordered = site_order_ratio_bucket(df).orderBy(F.col("shopper_id").cast("int"))
+    got = [r["ratio_bucket_code"] for r in ordered.collect()]
     assert got == [5, 5, 0, 4, 3, 2, 1, 0]
     assert ratio_bucket is not None
 
@@ -165,6 +167,7 @@ def test_metrics_on_fixed_scores(scored):
     assert close(jan["merchant_recall_pct"], 100)
     assert close(jan["amount_queue_pct"], Fraction(25000, 350)) and close(jan["amount_precision_pct"], 80)
     assert close(feb["merchant_queue_pct"], Fraction(100, 3)) and close(feb["merchant_recall_pct"], 50)
-    assert close(feb["amount_queue_pct"], Fraction(30000, 650)) and close(feb["amount_recall_pct"], Fraction(30000, 450))
+    assert close(feb["amount_queue_pct"], Fraction(30000, 650))
+    assert close(feb["amount_recall_pct"], Fraction(30000, 450))
     ff = sorted(r["txn_id"] for r in met.first_flag_payments(scored).collect())
     assert ff == [2, 3, 4]
