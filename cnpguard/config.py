@@ -9,6 +9,7 @@ lists) lives in one frozen dataclass so that jobs stay pure functions of
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 
 DAY_US = 86_400_000_000
@@ -217,6 +218,11 @@ class Config:
     # merchant, while the per-merchant prefix pass sees at most one row per bucket.
     history_bucket_us: int = HOUR_US
 
+    @property
+    def digest(self) -> str:
+        """Short name of these parameters, for folders of results that depend on them."""
+        return hashlib.md5(repr(self).encode()).hexdigest()[:10]
+
     @property
     def snapshot_floor(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.snapshot_days)

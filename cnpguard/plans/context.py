@@ -19,7 +19,7 @@ from cnpguard.operators import labels as lab
 from cnpguard.operators import merchants as mer
 from cnpguard.operators import payments as pay
 from cnpguard.session import configure
-from cnpguard.sources.tables import SourceTables, output_path, write_and_reload
+from cnpguard.sources.tables import SourceTables, write_and_reload
 
 
 class RunContext:
@@ -42,7 +42,7 @@ class RunContext:
 
     def stored_spine(self) -> DataFrame:
         """Write the spine table to the warehouse and read it back."""
-        return write_and_reload(self.spine, output_path(self.spark, "payment_spine"))
+        return write_and_reload(self.spine, "payment_spine")
 
     def materialise(self) -> RunContext:
         """Write current payments and the spine once and read them back.
@@ -50,7 +50,7 @@ class RunContext:
         Wide jobs use both in many branches; reading the written tables (with column
         pruning) replaces re-running the snapshot window and the tender join in each.
         """
-        self.current = write_and_reload(self.current, output_path(self.spark, "current_payments"))
+        self.current = write_and_reload(self.current, "current_payments")
         self.spine = self.stored_spine()
         return self
 

@@ -9,7 +9,7 @@ from cnpguard.config import DEFAULT, Config
 from cnpguard.operators import labels as lab
 from cnpguard.operators import merchants as mer
 from cnpguard.plans.context import RunContext
-from cnpguard.sources.tables import output_path, write_and_reload
+from cnpguard.sources.tables import write_and_reload
 
 
 def merchant_gpv_status(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -72,13 +72,13 @@ def merchant_risk_rates(spark: SparkSession, source_dir: str, cfg: Config = DEFA
 def merchant_labels(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Label every merchant with volume and write the merchant label table."""
     labels = RunContext(spark, source_dir, cfg).labels
-    return write_and_reload(labels, output_path(spark, "merchant_labels"))
+    return write_and_reload(labels, "merchant_labels")
 
 
 def payment_targets(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Label and fraud class of every spine payment, written as the labelled payment table."""
     targets = RunContext(spark, source_dir, cfg).targets
-    return write_and_reload(targets, output_path(spark, "payment_targets"))
+    return write_and_reload(targets, "payment_targets")
 
 
 def portfolio_loss_rate(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:

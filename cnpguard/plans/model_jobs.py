@@ -19,7 +19,7 @@ from cnpguard.operators import model as mdl
 from cnpguard.operators import onboarding as onb
 from cnpguard.operators.payments import spine_merchants
 from cnpguard.plans.context import RunContext
-from cnpguard.sources.tables import dataset_path, output_path, write_and_reload, write_table
+from cnpguard.sources.tables import dataset_path, write_and_reload, write_table
 
 MODEL_NAME = "fraud_classifier"
 
@@ -49,18 +49,18 @@ def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> Data
 def payment_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """All payment-level features of the spine, defaults filled, written as a table."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
-    return write_and_reload(build_payment_features(ctx), output_path(spark, "payment_features"))
+    return write_and_reload(build_payment_features(ctx), "payment_features")
 
 
 def full_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Payment features with onboarding, bank and shopper features, written as the model table."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
-    return write_and_reload(build_full_features(ctx), output_path(spark, "model_features"))
+    return write_and_reload(build_full_features(ctx), "model_features")
 
 
 def feature_matrix(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Model population rows with the numeric feature vector and the class."""
-    ctx = RunContext(spark, source_dir, cfg)
+    ctx = RunContext(spark, source_dir, cfg).materialise()
     full = build_full_features(ctx)
     cols = ft.feature_columns(full)
     rows = full.join(ctx.model_population.select("txn_id", "class"), "txn_id", "inner")
@@ -89,15 +89,15 @@ class _Training:
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config):
         ctx = RunContext(spark, source_dir, cfg).materialise()
         self.cfg = cfg
-        full = write_and_reload(build_full_features(ctx), output_path(spark, "model_features"))
+        full = write_and_reload(build_full_features(ctx), "model_features")
         pop = ctx.model_population.select("txn_id", "class", "amount")
         self.rows = write_and_reload(
-            full.drop("amount").join(pop, "txn_id", "inner"), output_path(spark, "model_rows")
+            full.drop("amount").join(pop, "txn_id", "inner"), "model_rows"
         )
         self.feature_cols = ft.feature_columns(full)
         self.splits = write_and_reload(
             mdl.merchant_disjoint_split(self.rows.select("txn_id", "merchant_id", "class"), cfg.model),
-            output_path(spark, "model_splits"),
+            "model_splits",
         )
         self.weights = mdl.class_weights(self.splits)
 
@@ -112,13 +112,14 @@ class _Training:
         return self.rows.join(s.select("txn_id", "side"), "txn_id", "inner")
 
 
-def model_path(spark: SparkSession, source_dir: str) -> str:
-    return dataset_path(spark, f"models/{MODEL_NAME}", source_dir)
+def model_path(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> str:
+    """Folder of the classifier fitted on this dataset under this configuration."""
+    return dataset_path(spark, f"models/{MODEL_NAME}/{cfg.digest}", source_dir)
 
 
 def saved_model(spark: SparkSession, source_dir: str, cfg: Config) -> PipelineModel:
     """The saved classifier of this dataset, fitted and saved first if there is none yet."""
-    path = model_path(spark, source_dir)
+    path = model_path(spark, source_dir, cfg)
     jvm = spark.sparkContext._jvm
     meta = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
     if not meta.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(meta):
@@ -130,7 +131,7 @@ def train_fraud_classifier(spark: SparkSession, source_dir: str, cfg: Config = D
     """Fit on the hold-out split's training side, save the model, score its test side."""
     run = _Training(spark, source_dir, cfg)
     model = run.fit(cfg.model.holdout_split)
-    model.write().overwrite().save(model_path(spark, source_dir))
+    model.write().overwrite().save(model_path(spark, source_dir, cfg))
     scored = mdl.score(model, run.side(cfg.model.holdout_split, "test"), cfg.model.threshold)
     return scored.select("txn_id", "merchant_id", F.col("class").cast("int"), "probability", "flag")
 
@@ -142,7 +143,7 @@ def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
     scored = mdl.score(model, run.side(cfg.model.holdout_split, None), cfg.model.threshold).select(
         "txn_id", "merchant_id", "ts", "amount", F.col("class").cast("int"), "side", "probability", "flag"
     )
-    return write_and_reload(scored, output_path(spark, "scored_payments"))
+    return write_and_reload(scored, "scored_payments")
 
 
 def cross_validate_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -157,7 +158,7 @@ def cross_validate_classifier(spark: SparkSession, source_dir: str, cfg: Config
         model = run.fit(split)
         scored = mdl.score(model, run.side(split, "test"), cfg.model.threshold)
         scored = write_and_reload(scored.select("txn_id", "merchant_id", "ts", "amount", "class", "probability",
-                                                "flag"), output_path(spark, f"cv_scored/split={split}"))
+                                                "flag"), f"cv_scored/split={split}")
         c = met.classification_metrics(scored).select(
             F.col("precision").alias("txn_precision"), F.col("recall").alias("txn_recall"), F.col("f1").alias("txn_f1")
         )
@@ -216,7 +217,7 @@ def score_new_period(
     Features use only history before each payment. Flags are written to a folder
     partitioned by period; rerunning a period replaces only that partition.
     """
-    ctx = RunContext(spark, source_dir, cfg)
+    ctx = RunContext(spark, source_dir, cfg).materialise()
     spine = ctx.spine.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     eligible = ctx.source_class.where(F.col("subtype_code") != 2).select("txn_id")
     spine = spine.join(eligible, "txn_id", "left_semi")
@@ -226,7 +227,6 @@ def score_new_period(
         "txn_id", "merchant_id", "ts", "probability", "flag"
     )
     label = f"{start:%Y%m%d}_{end:%Y%m%d}"
-    out = dataset_path(spark, "review_flags", source_dir)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(scored.withColumn("period", F.lit(label)), out, partition_by=["period"])
-    return spark.read.parquet(out).where(F.col("period") == label).drop("period")
+    out = f"{dataset_path(spark, 'review_flags', source_dir)}/period={label}"
+    write_table(scored, out)
+    return spark.read.parquet(out)

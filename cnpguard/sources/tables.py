@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,28 @@ from cnpguard.sources.schemas import SOURCE_SCHEMAS
 WAREHOUSE_CONF = "spark.cnpguard.warehouse"
 
 
-def table_path(folder: str, name: str) -> str:
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark resolves it to."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, not a dataset folder."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder``: a ``.parquet`` file or dataset folder."""
     candidate = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return f"{folder.rstrip('/')}/{name}"
+    plain = f"{folder.rstrip('/')}/{name}"
+    return plain if path_exists(spark, plain) and not path_exists(spark, candidate) else candidate
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,7 +51,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = SOURCE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(table_path(spark, folder, name))
 
 
 class SourceTables:
@@ -153,11 +170,14 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     )
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
+def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` as a Parquet table and read it back, cutting its lineage.
 
-    Used instead of ``localCheckpoint``: the table lives in shared storage, so a lost
-    executor does not lose the result.
+    Every call writes its own new folder under the warehouse, so a table that another
+    job or an earlier result still reads is never replaced. The table lives in shared
+    storage, so a lost executor does not lose the result.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = output_path(spark, f"runs/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
