@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 # Words are runs of characters other than the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_500_000
 
 
 def text_slices(batch: pa.RecordBatch, text: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple]:
@@ -48,14 +48,16 @@ def measure_texts(docs: DataFrame, text: str, fields: T.StructType,
     measured ones. ``measure`` gets a slice of texts and returns one array per field.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"),
-                         F.col(f"`{text}`").cast("string").alias("text"))
+                         *[] if text in keep else [F.col(f"`{text}`").cast("string").alias("text")])
     schema = T.StructType([packed.schema["document"], *fields.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, batch.column("text")):
+            own = pc.struct_field(batch.column("document"), text) if text in keep else batch.column("text")
+            for part, texts in text_slices(batch, own):
                 columns = measure(texts)
                 arrays = [part.column("document"), *[pa.array(columns[f.name]) for f in fields.fields]]
                 yield pa.RecordBatch.from_arrays(arrays, names=["document", *fields.names])
+            pa.default_memory_pool().release_unused()
 
     return packed.mapInArrow(run, schema)
