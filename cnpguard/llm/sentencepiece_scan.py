@@ -235,9 +235,11 @@ def _chunk_rows(long_rows: DataFrame, chunk: int, margin: int) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "document",
         F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("text"))
     sized = marked.withColumn("size", F.length("text"))
-    cut = sized.select("row", "document", "text", "size", F.posexplode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk))))
+    # The last chunk takes in a rest shorter than the margin, so that no piece can span a whole chunk.
+    last_start = F.greatest(F.col("size") - 1 - margin, F.lit(0))
+    cut = sized.select("row", "document", "text", "size", F.posexplode(F.sequence(F.lit(0), last_start, F.lit(chunk))))
     begin = F.greatest(F.col("col") - margin, F.lit(0))
-    end = F.least(F.col("col") + chunk, F.col("size"))
+    end = F.when(F.col("col") + chunk > last_start, F.col("size")).otherwise(F.col("col") + chunk)
     return write_and_reload(cut.select(
         "row", F.when(F.col("pos") == 0, F.col("document")).alias("document"), F.col("pos").alias("part"),
         F.substring(F.col("text"), begin + 1, end + margin - begin).alias("text"),

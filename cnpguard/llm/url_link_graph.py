@@ -25,7 +25,7 @@ DAMPING = 0.85
 ROUNDS = 12
 # A host is a seed when this share of its pages is under rules of one verdict.
 SEED_SHARE = 0.5
-# Scores are relative to an even spread over all hosts; lower distrust than this is ignored.
+# A fully blocked host has a distrust of 1 or more; less than this share of it is ignored.
 MIN_DISTRUST = 0.1
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -65,15 +65,14 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping:
 
     ``seeds`` has the columns host, trust and distrust with starting mass. Trust moves
     from a linking host to the linked one by the weight of the link, distrust the other
-    way round by the weight of the link among all links to the blocked host.
+    way round by the weight of the link among all links to the blocked host. A seed keeps
+    its starting mass, and each further step along links counts ``damping`` times as much.
     """
     incoming = links.groupBy("dst").agg(F.sum("weight").alias("received"))
     both = links.select(F.col("src").alias("host"), F.col("dst").alias("to"), "weight", F.lit(0.0).alias("back")).unionByName(
         links.join(incoming, "dst").select(F.col("dst").alias("host"), F.col("src").alias("to"), F.lit(0.0).alias("weight"),
                                            (F.col("weight") / F.col("received")).alias("back")))
     moves = write_and_reload(both, "host_links")
-    start = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
-                         (F.col("distrust") * (1 - damping)).alias("distrust"))
     scores = seeds
     if not moves.take(1):
         return scores
@@ -81,7 +80,7 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping:
         moved = scores.where("trust + distrust > 0").join(moves, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("weight") * damping).alias("trust"),
             (F.col("distrust") * F.col("back") * damping).alias("distrust"))
-        scores = start.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = seeds.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % 4 == 0 or step == rounds:  # keep the plan short
             scores = write_and_reload(scores, "host_scores")
     return scores

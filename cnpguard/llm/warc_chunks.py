@@ -119,7 +119,7 @@ def write_archives(chunks: DataFrame, records: DataFrame, path: str, chunk_bytes
     """
     heads = records.select("record", F.lit(-1).alias("chunk"), "record_type", _head(chunk_bytes, captured).alias("line"))
     text = F.concat(F.lower(F.hex(F.octet_length("data"))).cast("binary"), F.lit(CRLF).cast("binary"), F.col("data"))
-    end = F.when(F.col("last"), F.lit(f"0{CRLF}{CRLF}{CRLF}"))
+    end = F.when(F.col("last"), F.lit("0" + 4 * CRLF))
     body = chunks.select(
         "record", "chunk", F.lit(None).cast("string").alias("record_type"),
         F.when(F.octet_length("data") == 0, F.lit(b"")).otherwise(F.concat(text, F.lit(CRLF).cast("binary"))).alias("part"),
