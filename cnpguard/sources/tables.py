@@ -179,5 +179,5 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_path(spark, f"runs/{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
