@@ -94,8 +94,8 @@ def merchant_feature_table(
             "domain_exists", "ip_anonymous", "ip_reputation", "ip_risk", "email_advice",
         )],
         _code("ip_threat_1", t1).alias("ip_threat_1_code"),
-        _code("device_1", d1).alias("device_1_code"),
-        _code("device_2", d2).alias("device_2_code"),
+        _code("device", d1).alias("device_1_code"),
+        _code("device", d2).alias("device_2_code"),
         _code("pair_flag", dm).alias("device_match_code"),
         _code("pair_flag", tm).alias("ip_threat_match_code"),
         _code("pair_flag", rm).alias("region_match_code"),

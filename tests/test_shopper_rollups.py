@@ -1,12 +1,12 @@
-"""Shopper roll-ups against plain-Python versions computed over the same derived inputs."""
+"""Shopper roll-ups against plain-Python versions computed over the same tables."""
 
 from collections import defaultdict
 from decimal import Decimal
 
-from _checks.cnpguard import shopper_inputs as si
 from cnpguard.functions.text import snake
 from cnpguard.operators import shoppers as shp
 from cnpguard.plans import merchant_jobs
+from cnpguard.plans import shopper_jobs as si
 from tests.compare import assert_same_rows, norm, rows_of_spark
 
 
@@ -16,7 +16,7 @@ def _rows(df):
 
 def _valid(orders):
     return [o for o in orders if o["exclude_reason"] is None and o["fraud_flag"] is False
-            and len(o["shopper_id"]) > 3]
+            and len(o["shopper_id"] or "") > 3]
 
 
 def test_valid_shopper_orders(spark, sf001):
@@ -27,11 +27,12 @@ def test_valid_shopper_orders(spark, sf001):
 
 
 def test_plan_tier_flags(spark, sf001):
-    tiers = {line: tier for tier, lines in shp.PLAN_TIERS for line in lines}
+    names = [*shp.PLANS, shp.OTHER_PLAN]
     seen = defaultdict(set)
-    for s in _rows(si.builder_sessions(spark, sf001)):
-        seen[s["shopper_id"]].add(tiers.get(s["product_line"], shp.OTHER_TIER))
-    names = [t for t, _ in shp.PLAN_TIERS] + [shp.OTHER_TIER]
+    for r in _rows(si.builder_sessions(spark, sf001)):
+        plan = (r["product_line"] or "").lower().split(" ")[0]
+        seen[r["shopper_id"]].add(plan if plan in shp.PLANS else shp.OTHER_PLAN)
+    assert len(names) == 8
     df = si.plan_tier_flags(spark, sf001)
     expected = [(k, *[int(t in v) for t in names]) for k, v in seen.items()]
     assert df.columns == ["shopper_id"] + [f"tier_{snake(t)}" for t in names]
@@ -69,7 +70,7 @@ def _lists(spark, sf001):
             out[k][alias] = ", ".join(str(x) for x in sorted(v)) or None
 
     store = [o for o in _rows(si.store_orders(spark, sf001)) if o["product"] == si.STORE_PRODUCT]
-    verticals = _rows(si.shopper_verticals(spark, sf001))
+    verticals = _rows(si.builder_sessions(spark, sf001))
     add(store, "payment_type", "payment_types")
     add(verticals, "vertical", "verticals")
     add(verticals, "vertical_group", "vertical_groups")
@@ -85,46 +86,33 @@ def test_distinct_value_lists(spark, sf001):
 
 
 def test_keyword_flags(spark, sf001):
+    names = si.vertical_groups(spark, sf001)
     expected = []
     for k, v in _lists(spark, sf001).items():
         pay = (v.get("payment_types") or "").lower()
         groups = (v.get("vertical_groups") or "").lower()
-        expected.append((k, *[int(w in pay) for w in shp.PAYMENT_TYPE_KEYWORDS],
-                         *[int(w in groups) for w in shp.VERTICAL_GROUPS]))
+        expected.append((k, *[int(w in pay) for w in shp.PAYMENT_WORDS],
+                         *[int(w in groups) for w in names]))
     assert_same_rows(rows_of_spark(si.keyword_flags(spark, sf001)), expected, "keyword_flags")
 
 
-def _bucket(orders, sites):
-    if sites == 0:
-        return shp.RATIO_BUCKETS[0] if orders > 0 else shp.RATIO_BUCKETS[5]
-    r = orders / sites
-    if r > 1:
-        return shp.RATIO_BUCKETS[0]
-    if 0.75 <= r < 1:
-        return shp.RATIO_BUCKETS[1]
-    if 0.5 <= r < 0.75:
-        return shp.RATIO_BUCKETS[2]
-    if 0.25 <= r < 0.5:
-        return shp.RATIO_BUCKETS[3]
-    if 0 < r < 0.25:
-        return shp.RATIO_BUCKETS[4]
-    return shp.RATIO_BUCKETS[5]
+def _code(orders, sites):
+    if not sites:
+        return 5 if orders else 0
+    ratio = orders / sites
+    return 5 if ratio > 1 else 0 if ratio in (0, 1) else 1 + int(ratio * 4)
 
 
 def test_site_order_ratio_bucket(spark, sf001):
     expected = []
     for s in _rows(si.shopper_sites(spark, sf001)):
-        b = _bucket(s["orders"], s["sites"])
-        expected.append((s["shopper_id"], s["sites"], s["orders"], b, 5 - shp.RATIO_BUCKETS.index(b)))
+        expected.append((s["shopper_id"], s["sites"], s["orders"], _code(s["orders"], s["sites"])))
     assert_same_rows(rows_of_spark(si.site_order_ratio_bucket(spark, sf001)), expected, "site_order_ratio_bucket")
 
 
 def test_cohort_membership_flags(spark, sf001):
-    people = _rows(si._customers(spark, sf001))
-    shoppers = {r["shopper_id"] for r in _rows(si.read_table(spark, sf001, "shoppers"))} | {
-        p["shopper_id"] for p in people}
-    cohort = {p["shopper_id"] for p in people if p["c_mktsegment"] == "BUILDING"}
-    campaign = {p["shopper_id"] for p in people if p["c_acctbal"] is not None and p["c_acctbal"] > 5000}
+    shoppers = {r["shopper_id"] for r in _rows(si.read_table(spark, sf001, "shoppers"))}
+    cohort, campaign = ({r["shopper_id"] for r in _rows(si.sales_list(spark, sf001, k))} for k in ("COHORT", "CAMPAIGN"))
     hardware = {o["shopper_id"] for o in _valid(_rows(si.shopper_orders(spark, sf001)))
                 if o["product_id"] in si.HARDWARE_PRODUCTS}
     expected = [(s, int(s in cohort), int(s in campaign), int(s in hardware)) for s in shoppers]
@@ -137,7 +125,7 @@ def test_merchant_master_keeps_one_row_per_decided_application(spark, sf001):
     assert master.count() == master.select("merchant_id").distinct().count() == decided
     bare = merchant_jobs.merchant_master(spark, sf001)
     assert set(bare.columns) < set(master.columns)
-    for col in ("tier_premium", "domain_count", "product_ids", "pay_stripe", "ratio_bucket_code", "in_cohort"):
+    for col in ("tier_canopy", "domain_count", "product_ids", "pay_wallet", "ratio_bucket_code", "in_cohort"):
         assert col in master.columns
     joined = master.select("merchant_id", "shopper_id", "domain_count").join(
         si.shopper_commerce_totals(spark, sf001).select("shopper_id", "domain_count").withColumnRenamed(
