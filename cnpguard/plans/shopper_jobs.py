@@ -36,7 +36,7 @@ def shopper_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vertical_groups(spark: SparkSession, sf_dir: str) -> list[str]:
     """Names of the vertical groups in use, a fixed vocabulary of some dozens; joint values are split."""
-    names = builder_sessions(spark, sf_dir).select(F.explode(F.split("vertical_group", r"\s*[,;|]\s*")).alias("g"))
+    names = builder_sessions(spark, sf_dir).select(F.explode(F.split("vertical_group", r"\s*[,;|/]\s*")).alias("g"))
     return sorted(r.g for r in names.where("g != ''").groupBy(F.lower("g").alias("g")).agg(F.count(F.lit(1))).collect())
 
 
