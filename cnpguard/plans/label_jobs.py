@@ -25,21 +25,13 @@ def merchant_chargeback_totals(spark: SparkSession, source_dir: str, cfg: Config
 
 
 def approx_chargeback_totals(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Exact chargeback amount with a HyperLogLog++ distinct count, for monitoring at scale.
+    """Chargeback amount and count per merchant for monitoring.
 
-    The sketch (1% relative standard deviation) keeps a fixed-size state per merchant,
-    so no exact set of ids is ever gathered; it is exact for small counts.
+    The amount needs each chargeback's newest row, so the rows are already distinct and
+    counting them is free; a sketch would cost more and could miss on small merchants.
     """
-    ctx = RunContext(spark, source_dir, cfg)
-    kept = ctx.t.chargebacks.where(
-        (F.col("charge_type") == "CHARGEBACKS")
-        & (F.col("ts") >= F.lit(cfg.label_start_ts))
-        & (F.col("original_txn_ts") >= F.lit(cfg.label_start_ts))
-    )
-    counts = kept.groupBy("merchant_id").agg(
-        F.approx_count_distinct("chargeback_id", rsd=0.01).cast("long").alias("cb_count_approx")
-    )
-    return ctx.cb_totals.select("merchant_id", "cb_amount").join(counts, "merchant_id", "left")
+    totals = RunContext(spark, source_dir, cfg).cb_totals
+    return totals.select("merchant_id", "cb_amount", F.col("cb_count").cast("long").alias("cb_count_approx"))
 
 
 def chargeback_debit_status(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:

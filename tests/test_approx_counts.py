@@ -1,14 +1,11 @@
-"""Sketch-based counts stay within their error bound of the exact counts."""
+"""Monitoring counts equal the distinct chargebacks."""
 
 from cnpguard.plans import label_jobs
 
 
-def test_approx_chargeback_counts_close_to_exact(spark, sf001):
+def test_approx_chargeback_counts_are_exact(spark, sf001):
     exact = {r["merchant_id"]: (r["cb_amount"], r["cb_count"])
              for r in label_jobs.merchant_chargeback_totals(spark, sf001).collect()}
     approx = {r["merchant_id"]: (r["cb_amount"], r["cb_count_approx"])
               for r in label_jobs.approx_chargeback_totals(spark, sf001).collect()}
-    assert set(approx) == set(exact)
-    for m, (amount, count) in exact.items():
-        assert approx[m][0] == amount
-        assert abs(approx[m][1] - count) <= max(1, 0.03 * count)
+    assert approx == exact
