@@ -40,7 +40,7 @@ COUNTS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_
 _SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _STABLE = re.compile(r"(?<=\S)[ \t-\r]")
 # White space besides the ASCII kinds: it may join a run that starts or ends with a space.
-_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 @lru_cache(maxsize=2)

@@ -12,7 +12,7 @@ from cnpguard.llm import sentencepiece_scan, token_counts
 _RNG = random.Random(8)
 TEXTS = [
     "", None, " ", "a", "  two  spaces ", "it's 12 34\t\n x", "<|endoftext|> a<|endoftext|>b \n\n<s> <0x0A>", "a   b  c",
-    "x" * 3000, "aaaa " * 700, " " * 900, "日本語テキスト。" * 90, "€ \U0001f600ok" * 200, "▁▁a ▁b" * 40,
+    "a\xa0 \xa0b \u3000c\u2028 d" * 9, "x" * 3000, "aaaa " * 700, " " * 900, "日本語テキスト。" * 90, "€ \U0001f600ok" * 200, "▁▁a ▁b" * 40,
     "".join(_RNG.choice("abcdehiklnorstu") for _ in range(4000)),
     " ".join("".join(_RNG.choice(["the", "er", "in", "g", "ß", "é"]) for _ in range(_RNG.randrange(1, 6))) for _ in range(900)),
 ]
