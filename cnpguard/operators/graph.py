@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnpguard.sources.tables import write_and_reload
+from cnpguard.sources.tables import scratch_tables, write_and_reload
 
 
 def _attach_to_smallest(edges: DataFrame, centres: DataFrame) -> DataFrame:
@@ -32,22 +32,21 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     """
     a, b = edges.columns
     pairs = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    links = write_and_reload(
-        pairs.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), name
-    )
-    state = None
-    while True:
-        both = links.select(F.col("node").alias("centre"), F.col("root").alias("node")).unionByName(
-            links.select(F.col("root").alias("centre"), "node")
-        )
-        larger = both.where(F.col("node") > F.col("centre"))
-        wide = _attach_to_smallest(both, larger).distinct()
-        down = wide.select(F.col("node").alias("centre"), F.col("root").alias("node"))
-        itself = down.select("centre", F.col("centre").alias("node")).distinct()
-        links = write_and_reload(_attach_to_smallest(down, down.unionByName(itself)).distinct(), name)
-        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if seen == state:
-            break
-        state = seen
-    roots = links.select(F.col("root").alias("node"), F.col("root").alias("component")).distinct()
-    return links.select("node", F.col("root").alias("component")).unionByName(roots)
+    with scratch_tables(edges.sparkSession) as write:
+        links = write(pairs.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), name)
+        state = None
+        while True:
+            both = links.select(F.col("node").alias("centre"), F.col("root").alias("node")).unionByName(
+                links.select(F.col("root").alias("centre"), "node")
+            )
+            larger = both.where(F.col("node") > F.col("centre"))
+            wide = _attach_to_smallest(both, larger).distinct()
+            down = wide.select(F.col("node").alias("centre"), F.col("root").alias("node"))
+            itself = down.select("centre", F.col("centre").alias("node")).distinct()
+            links = write(_attach_to_smallest(down, down.unionByName(itself)).distinct(), name)
+            seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
+            if seen == state:
+                break
+            state = seen
+        roots = links.select(F.col("root").alias("node"), F.col("root").alias("component")).distinct()
+        return write_and_reload(links.select("node", F.col("root").alias("component")).unionByName(roots), name)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,6 +172,13 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     )
 
 
+def _write_run_table(df: DataFrame, name: str) -> tuple[str, DataFrame]:
+    spark = df.sparkSession
+    path = output_path(spark, f"runs/{name}-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return path, spark.read.schema(df.schema).parquet(path)
+
+
 def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` as a Parquet table and read it back, cutting its lineage.
 
@@ -177,7 +186,25 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     job or an earlier result still reads is never replaced. The table lives in shared
     storage, so a lost executor does not lose the result.
     """
-    spark = df.sparkSession
-    path = output_path(spark, f"runs/{name}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_run_table(df, name)[1]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``write_and_reload`` whose tables are removed when the block ends.
+
+    For steps of a job that nothing reads once the block's own result is written.
+    """
+    made = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path, table = _write_run_table(df, name)
+        made.append(path)
+        return table
+
+    try:
+        yield write
+    finally:
+        for path in made:
+            fs, folder = _file_system(spark, path)
+            fs.delete(folder, True)
