@@ -11,8 +11,8 @@ from rare shingles to common ones, with bounds that follow from the set sizes:
 3. The remaining pairs are multiplied over all columns, which gives their exact overlap.
 
 Groups of copies never become all their pairs. Equal sets are one row from the start.
-Then every document is compared with the smallest one it shares rare shingles with, and
-only pairs that these links leave in different components are compared after that.
+Then every document is compared with a leader, the least altered one of those it shares rare
+shingles with. Only pairs that these links leave in different components are compared after that.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cnpguard.llm.text_batches import split_words, text_slices
 from cnpguard.operators.graph import connected_components
-from cnpguard.sources.tables import read_table, write_and_reload
+from cnpguard.sources.tables import read_table, scratch_tables, write_and_reload
 
 WIDTH = 5
 PERCENT = 80  # least similarity: 100 * intersection >= PERCENT * union
@@ -101,14 +101,15 @@ def rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
     All documents rank shingles alike, by sketched frequency and then by hash. A partner
     holds at least PERCENT of the set, so it has one of the first n - ceil(PERCENT * n) + 1.
+    ``last`` is the rank of the last of these.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, np.iinfo(np.uint32).max).astype(np.uint32))
+    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, np.iinfo(np.int32).max).astype(np.uint32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch, batch.column("text")):
                 hashes, bounds = shingle_hashes(texts)
-                sizes, sums, others, rare = [], [], [], []
+                sizes, sums, others, last, rare = [], [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(hashes[a:b])
                     n = len(own)
@@ -116,35 +117,38 @@ def rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     sizes.append(n)
                     sums.append(own.sum().view(np.int64) if n else 0)
                     others.append(_mix(own).sum().view(np.int64) if n else 0)
-                    rare.append(own[np.argsort(rank, kind="stable")[:n + PERCENT * -n // 100 + 1]].view(np.int64) if n else [])
+                    block = np.argsort(rank, kind="stable")[:n + PERCENT * -n // 100 + 1]
+                    last.append(int(rank[block[-1]]) if n else 0)
+                    rare.append(own[block].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                     pa.array(others, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "rare"])
+                     pa.array(others, pa.int64()), pa.array(last, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "last", "rare"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, sum_a long, sum_b long, rare array<long>")
+        run, "doc_id long, n_shingles long, sum_a long, sum_b long, last long, rare array<long>")
 
 
-def _may_link(n_a: str, n_b: str, shared: str) -> F.Column:
-    """Whether a pair can still reach the threshold, given its overlap among the rare shingles.
+def _may_link(a: str, b: str, shared_a: str, shared_b: str) -> F.Column:
+    """Whether the sets ``a`` and ``b`` can still reach the threshold.
 
+    ``shared_a`` and ``shared_b`` say how many of each one's rare shingles the other may hold.
     The set whose rare block ends first has all its other rare shingles to itself.
     """
-    def reach(n: str) -> F.Column:
-        block = F.col(n) - F.ceil(F.col(n) * PERCENT / 100) + 1
-        return F.col(n) - block + F.col(shared)
+    def reach(own: str, shared: str) -> F.Column:
+        return F.ceil(F.col(f"{own}.n") * PERCENT / 100) - 1 + F.col(shared)
 
-    overlap = F.least(F.greatest(reach(n_a), reach(n_b)), F.col(n_a), F.col(n_b))
-    return (100 + PERCENT) * overlap >= PERCENT * (F.col(n_a) + F.col(n_b))
+    n_a, n_b, last_a, last_b = (F.col(f"{s}.{c}") for c in ("n", "last") for s in (a, b))
+    first = F.when(last_a < last_b, reach(a, shared_a)).when(last_a > last_b, reach(b, shared_b)).otherwise(
+        F.greatest(reach(a, shared_a), reach(b, shared_b)))
+    return (100 + PERCENT) * F.least(first, n_a, n_b) >= PERCENT * (n_a + n_b)
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Whole shingle sets (doc_id, shingles) of the documents in ``ids``.
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of the documents in ``ids``, and of a few others.
 
-    A bit set of hashed ids with a fixed size picks candidate texts where they are read,
-    so other texts are neither hashed nor moved. The join with ``ids`` then drops the few
-    that share a bit.
+    A bit set of hashed ids with a fixed size picks them where they are read, so the
+    rest of the corpus is not moved.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(CANDIDATE_BITS))
     maps = ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
@@ -158,27 +162,63 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column("place").to_numpy()
-            chosen = batch.filter(pa.array(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
-            for part, texts in text_slices(chosen, chosen.column("text")):
-                hashes, bounds = shingle_hashes(texts)
-                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            chosen = pa.array(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1)
+            yield batch.select(["doc_id", "text"]).filter(chosen)
+
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text", place.alias("place"))
+    return rows.mapInArrow(run, "doc_id long, text string")
 
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", place.alias("place"), "text")
-    return rows.mapInArrow(run, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those pairs of texts whose exact overlap reaches the threshold."""
+    for batch in batches:
+        for part, texts in text_slices(batch, batch.column("text_a")):
+            (own, at), (other, to) = shingle_hashes(texts), shingle_hashes(part.column("text_b"))
+            linked = []
+            for i in range(len(part)):
+                x, y = np.unique(own[at[i]:at[i + 1]]), np.unique(other[to[i]:to[i + 1]])
+                overlap = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(overlap > 0 and (100 + PERCENT) * overlap >= PERCENT * (len(x) + len(y)))
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose exact overlap reaches the threshold."""
-    pairs = write_and_reload(pairs.select("a", "b"), "jaccard_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = write_and_reload(_shingle_sets(docs, ids), "jaccard_sets")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return write_and_reload(
-        both.where((100 + PERCENT) * overlap >= PERCENT * (F.size("set_a") + F.size("set_b"))).select("a", "b"), "jaccard_links")
+    with scratch_tables(docs.sparkSession) as write:
+        pairs = write(pairs.select("a", "b"), "jaccard_pairs")
+        texts = write(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "jaccard_texts")
+        both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        return write_and_reload(both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long"), "jaccard_links")
+
+
+def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
+    """Every document with the leader that it shares most rare shingles with: columns a and b.
+
+    A shingle's leader is the document with the smallest share of rare shingles of its own.
+    """
+    alone = 1 - (F.col("own.matched") + F.ceil(F.col("own.n") * PERCENT / 100)) / F.col("own.n")
+    leaders = entries.groupBy("shingle").agg(F.min(F.struct(alone.alias("alone"), "own")).alias("first")).select(
+        "shingle", F.col("first.own").alias("lead"))
+    pairs = entries.join(leaders, "shingle").where(
+        (F.col("own.doc") != F.col("lead.doc")) & _may_link("own", "lead", "own.matched", "lead.matched"))
+    counted = pairs.groupBy("own", "lead").agg(F.count(F.lit(1)).alias("common"))
+    return counted.where(_may_link("own", "lead", "common", "common")).groupBy(F.col("own.doc").alias("a")).agg(
+        F.max_by("lead.doc", F.struct("common", -F.col("lead.doc"))).alias("b"))
+
+
+def _pairs_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that their rare shingles allow to link: columns a and b."""
+    placed = entries.join(groups, F.col("own.doc") == F.col("node"), "left").select(
+        "shingle", "own", F.coalesce("component", "own.doc").alias("group"))
+    mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
+        "low != high").select("shingle")
+    placed = placed.join(mixed, "shingle")
+    left, right = (placed.select("shingle", F.col("own").alias(s), F.col("group").alias(f"group_{s}")) for s in "ab")
+    apart = left.join(right, "shingle").where(
+        (F.col("a.doc") < F.col("b.doc")) & (F.col("group_a") != F.col("group_b")) & _may_link("a", "b", "a.matched", "b.matched"))
+    counted = apart.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    return counted.where(_may_link("a", "b", "common", "common")).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -190,37 +230,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked with nothing, and their component is null. An empty table gives no rows.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    read = write_and_reload(rare_shingles(docs, shingle_frequencies(docs)), "rare_shingles")
-    filled = read.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("doc"), F.first("rare").alias("rare"))
-    entries = classes.select(F.explode("rare").alias("shingle"), "doc", F.col("n_shingles").alias("n"))
-    column = Window.partitionBy("shingle")
-    shared = write_and_reload(
-        entries.withColumn("lead", F.min(F.struct("doc", "n")).over(column)).withColumn("rows", F.count(F.lit(1)).over(column))
-        .where("rows > 1").select("shingle", "doc", "n", F.col("lead.doc").alias("lead"), F.col("lead.n").alias("lead_n")),
-        "shared_shingles")
-
-    # Every document with the leader it shares most rare shingles with.
-    counted = shared.where("doc != lead").groupBy("doc", "lead").agg(
-        F.count(F.lit(1)).alias("common"), F.first("n").alias("n"), F.first("lead_n").alias("lead_n"))
-    best = counted.where(_may_link("n", "lead_n", "common")).groupBy(F.col("doc").alias("a")).agg(
-        F.max_by("lead", F.struct("common", -F.col("lead"))).alias("b"))
-    stars = _links(docs, best)
-
-    # Then all pairs that the links so far leave apart.
-    groups = connected_components(stars, "jaccard_components")
-    placed = shared.select("shingle", "doc", "n").join(groups, F.col("doc") == F.col("node"), "left").select(
-        "shingle", "doc", "n", F.coalesce("component", "doc").alias("group"))
-    mixed = placed.withColumn("low", F.min("group").over(column)).withColumn("high", F.max("group").over(column)).where(
-        "low != high").select("shingle", "doc", "n", "group")
-    left, right = (mixed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "group")]) for side in "ab")
-    apart = left.join(right, "shingle").where(
-        (F.col("doc_a") < F.col("doc_b")) & (F.col("group_a") != F.col("group_b"))
-        & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")))
-    rest = apart.groupBy(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).agg(
-        F.count(F.lit(1)).alias("common"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-    links = stars.unionByName(_links(docs, rest.where(_may_link("n_a", "n_b", "common"))))
+    with scratch_tables(docs.sparkSession) as write:
+        rare = write(rare_shingles(docs, shingle_frequencies(docs)), "rare_shingles")
+        read = write_and_reload(rare.select("doc_id", *same), "shingle_sets")
+        filled = read.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        classes = filled.groupBy(*same).agg(F.min("doc_id").alias("doc"))
+        sets = rare.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
+            F.min("doc_id").alias("doc"), F.first("last").alias("last"), F.first("rare").alias("rare"))
+        column = Window.partitionBy("shingle")
+        shared = write(
+            sets.select(F.explode("rare").alias("shingle"), "doc", F.col("n_shingles").alias("n"), "last")
+            .withColumn("rows", F.count(F.lit(1)).over(column)).where("rows > 1").drop("rows"), "shared_shingles")
+        matched = shared.groupBy("doc", "n", "last").agg(F.count(F.lit(1)).alias("matched"))
+        entries = write(shared.join(matched, ["doc", "n", "last"]).select(
+            "shingle", F.struct("doc", "n", "last", "matched").alias("own")), "shared_shingles")
+        stars = _links(docs, _pairs_with_leaders(entries))
+        links = stars.unionByName(_links(docs, _pairs_apart(entries, connected_components(stars, "jaccard_components"))))
 
     # Copies join the smallest document of their class.
     smallest = classes.select(*same, "doc")
