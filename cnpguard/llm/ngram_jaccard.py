@@ -208,16 +208,26 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of documents in different groups that their rare shingles allow to link: columns a and b."""
+    """All pairs of documents in different groups that their rare shingles allow to link: columns a and b.
+
+    The first shingle that two linked sets share comes early in both, because all later
+    ones must make up the overlap. Only such places are joined, so a passage that many
+    different texts hold, late in their order, doesn't pair them. The pairs found are then
+    bounded by all rare shingles they share.
+    """
     placed = entries.join(groups, F.col("own.doc") == F.col("node"), "left").select(
-        "shingle", "own", F.coalesce("component", "own.doc").alias("group"))
+        "shingle", "own", (F.col("own.n") - F.col("place")).alias("rest"), F.coalesce("component", "own.doc").alias("group"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
         "low != high").select("shingle")
     placed = placed.join(mixed, "shingle")
-    left, right = (placed.select("shingle", F.col("own").alias(s), F.col("group").alias(f"group_{s}")) for s in "ab")
+    left, right = (placed.select("shingle", F.col("own").alias(s), F.col("group").alias(f"group_{s}"), F.col("rest").alias(f"rest_{s}"))
+                   for s in "ab")
+    early = (100 + PERCENT) * F.least("rest_a", "rest_b") >= PERCENT * (F.col("a.n") + F.col("b.n"))
     apart = left.join(right, "shingle").where(
-        (F.col("a.doc") < F.col("b.doc")) & (F.col("group_a") != F.col("group_b")) & _may_link("a", "b", "a.matched", "b.matched"))
-    counted = apart.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+        (F.col("a.doc") < F.col("b.doc")) & (F.col("group_a") != F.col("group_b")) & early
+        & _may_link("a", "b", "a.matched", "b.matched")).select("a", "b").distinct()
+    counted = apart.join(entries.select(F.col("own").alias("a"), "shingle"), "a").join(
+        entries.select(F.col("own").alias("b"), "shingle"), ["b", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
     return counted.where(_may_link("a", "b", "common", "common")).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
 
 
@@ -240,11 +250,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("doc"), F.first("last").alias("last"), F.first("rare").alias("rare"))
         column = Window.partitionBy("shingle")
         shared = write(
-            sets.select(F.explode("rare").alias("shingle"), "doc", F.col("n_shingles").alias("n"), "last")
+            sets.select(F.posexplode("rare").alias("place", "shingle"), "doc", F.col("n_shingles").alias("n"), "last")
             .withColumn("rows", F.count(F.lit(1)).over(column)).where("rows > 1").drop("rows"), "shared_shingles")
         matched = shared.groupBy("doc", "n", "last").agg(F.count(F.lit(1)).alias("matched"))
         entries = write(shared.join(matched, ["doc", "n", "last"]).select(
-            "shingle", F.struct("doc", "n", "last", "matched").alias("own")), "shared_shingles")
+            "shingle", "place", F.struct("doc", "n", "last", "matched").alias("own")), "shared_shingles")
         stars = _links(docs, _pairs_with_leaders(entries))
         links = stars.unionByName(_links(docs, _pairs_apart(entries, connected_components(stars, "jaccard_components"))))
 
