@@ -103,11 +103,14 @@ def copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def document_quality(labels: DataFrame) -> DataFrame:
-    """Sampling weight per labelled document: better ones are more likely in a fractional sample."""
+    """Sampling weight per labelled document: better ones are more likely in a fractional sample.
+
+    Written first, so that joins with it know its size before they decide to move any text.
+    """
     weight = reduce(lambda other, q: F.when(F.col("quality") == q[0], q[1]).otherwise(other),
                     QUALITY_WEIGHTS.items(), F.lit(1.0))
-    return labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("labelled")).agg(
-        F.min(weight).alias("quality"))
+    return write_and_reload(labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.min(weight).alias("quality")), "sampling_weights")
 
 
 def plan_mixture(docs: DataFrame, labels: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
