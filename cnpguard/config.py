@@ -68,6 +68,9 @@ SERVICE_INVOICING = "svc.hub.portal"
 # The platform's own account, excluded from payouts and debit attempts.
 PLATFORM_ACCOUNT = "acct:platform-house"
 
+# Text that stands for a missing id.
+PLACEHOLDER_IDS = ("", "NA", "-1", "0")
+
 # Routing numbers on the watch list (nine digits).
 ROUTING_WATCHLIST = (
     "934120587", "918772046", "027415539", "961308274", "945501863", "083326190",
@@ -206,6 +209,8 @@ class Config:
     # Chargebacks are loaded from this many days before the period start.
     chargeback_lookback_days: int = 18
     decline_min_amount: float = 5.0
+    # Days after a payment at which its chargebacks are counted to see how complete they are.
+    maturity_days: tuple[int, ...] = (30, 60, 90, 120, 180)
     label_start: dt.date = dt.date(2022, 4, 1)
     label_rules: LabelRules = field(default_factory=LabelRules)
     model: ModelParams = field(default_factory=ModelParams)

@@ -33,7 +33,8 @@ def payment_feature_table(
     """All payment-level features of the spine, one row per ``txn_id``, no nulls left."""
     hist = feat.all_history_features(current, spine, declines, chargebacks, payouts, bank_accounts, cfg)
     with_rates = feat.history_rate_features(hist, cfg, keep=True)
-    attrs = feat.payment_attributes(current, spine, first_attempts)
+    attrs = feat.payment_attributes(current, spine, first_attempts).drop(
+        "merchant_id", "source_class", "subtype", "channel")
     df = (
         spine.select("txn_id", "amount")
         .join(with_rates, "txn_id", "inner")

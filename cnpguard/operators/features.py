@@ -345,24 +345,32 @@ def elapsed_day_features(current: DataFrame, spine: DataFrame, first_attempts: D
 
 
 def payment_attributes(current: DataFrame, spine: DataFrame, first_attempts: DataFrame) -> DataFrame:
-    """Subtype and channel codes, service flags and elapsed days of each spine payment, in one join."""
+    """Subtype, channel, service flags and elapsed days of each spine payment, in one join.
+
+    An unknown creation date gives 0 days, as the model table has no missing numbers.
+    """
     rows = spine.select("txn_id", "merchant_id", "ts").join(
         current.select("txn_id", "presence", "source_package", "service_type", "org_id", "merchant_created_ts"),
         "txn_id", "left",
     ).join(first_attempts, "merchant_id", "left")
     svc, org = F.col("service_type"), F.col("org_id")
-    _, channel_code = channel_of(org)
+    channel, channel_code = channel_of(org)
     created, first = elapsed_days(F.col("ts"), F.col("merchant_created_ts"), F.col("first_attempt_ts"))
-    subtype = normalised_subtype(F.col("presence"), source_class(F.col("source_package")))
+    klass = source_class(F.col("source_package"))
+    subtype = normalised_subtype(F.col("presence"), klass)
     return rows.select(
         "txn_id",
+        "merchant_id",
+        klass.alias("source_class"),
+        subtype.alias("subtype"),
         subtype_code(subtype).alias("subtype_code"),
-        channel_code.alias("channel_code"),
         _flag(svc.contains(C.SERVICE_STORE)).alias("store_flag"),
         _flag(svc.contains(C.SERVICE_PLUGIN)).alias("plugin_flag"),
         _flag(svc.isNull() | svc.contains(C.SERVICE_STANDALONE)).alias("standalone_flag"),
         _flag(svc.contains(C.SERVICE_INVOICING) & (org == C.PLATFORM_ORG)).alias("invoicing_flag"),
-        created.alias("days_since_created"),
+        channel.alias("channel"),
+        channel_code.alias("channel_code"),
+        F.coalesce(created, F.lit(0.0)).alias("days_since_created"),
         first.alias("days_since_first_attempt"),
     )
 

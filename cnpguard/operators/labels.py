@@ -14,6 +14,7 @@ from cnpguard import config as C
 from cnpguard.config import Config
 from cnpguard.operators.features import minor_to_major
 from cnpguard.operators.merchants import mentions_fraud
+from cnpguard.operators.payments import is_successful
 from cnpguard.operators.snapshots import newest_per_key
 
 
@@ -39,6 +40,31 @@ def merchant_chargeback_totals(chargebacks: DataFrame, cfg: Config) -> DataFrame
     )
 
 
+def chargeback_maturity(current: DataFrame, chargebacks: DataFrame, cfg: Config) -> DataFrame:
+    """Per payment month and horizon, the chargebacks that had arrived that many days after their payment.
+
+    A month is ``complete`` at a horizon once its last payment is that old. Both tables are
+    reduced to months before they are joined.
+    """
+    month = F.trunc("ts", "month").cast("date").alias("month")
+    volume = current.where(is_successful() & (F.col("ts") >= F.lit(cfg.label_start_ts))).groupBy(month).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("gpv_amount"))
+    amount = minor_to_major(F.col("amount_minor"), -1)
+    sums = []
+    for days in cfg.maturity_days:
+        arrived = F.col("ts") < F.col("original_txn_ts") + F.make_dt_interval(days=F.lit(days))
+        sums += [F.count_if(arrived).alias(f"count_{days}"), F.sum(F.when(arrived, amount)).alias(f"amount_{days}")]
+    charged = label_chargebacks(chargebacks, cfg).groupBy(F.trunc("original_txn_ts", "month").cast("date").alias("month")).agg(*sums)
+    horizons = F.array(*[
+        F.struct(F.lit(days).alias("horizon_days"), F.coalesce(f"count_{days}", F.lit(0)).cast("long").alias("cb_count"),
+                 F.coalesce(f"amount_{days}", F.lit(0)).cast("decimal(28,2)").alias("cb_amount"))
+        for days in cfg.maturity_days])
+    return volume.join(charged, "month", "left").select("month", "gpv_amount", F.inline(horizons)).select(
+        "month", "horizon_days", "gpv_amount", "cb_count", "cb_amount",
+        (_rate(F.col("cb_amount"), F.col("gpv_amount")) * 100).alias("cb_rate_pct"),
+        (F.date_add(F.add_months("month", 1), F.col("horizon_days")) <= F.lit(cfg.as_of)).alias("complete"))
+
+
 def debit_attempts(ledger: DataFrame, payouts: DataFrame) -> DataFrame:
     """Chargeback debit attempts not booked on the platform account, with their payout outcome.
 

@@ -164,3 +164,23 @@ def merchant_closures(merchants: DataFrame, with_volume: DataFrame, cfg: Config)
     return with_volume.select("merchant_id").join(chosen, "merchant_id", "left").select(
         "merchant_id", "closing_reason", "closing_details"
     )
+
+
+def shared_key_links(owners: DataFrame, owner: str, key: str) -> DataFrame:
+    """Links (a, b) that connect all owners of a key: each owner with the smallest one of that key.
+
+    A key held by very many owners gives one link per owner, not all their pairs. Null keys link nobody.
+    """
+    held = owners.select(F.col(owner).alias("a"), F.col(key).alias("key")).dropna().distinct()
+    first = held.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
+    return held.join(first, "key").where("a != b").select("a", "b")
+
+
+def merchant_groups(components: DataFrame, disabled: DataFrame) -> DataFrame:
+    """Each linked merchant with its group's size and how many of the group have payments disabled."""
+    members = components.join(disabled.select(F.col("merchant_id").alias("node"), F.lit(True).alias("off")), "node", "left")
+    sizes = members.groupBy("component").agg(
+        F.count(F.lit(1)).alias("group_merchants"), F.count("off").alias("disabled_merchants"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("merchant_id"), F.col("component").alias("group_id"), "group_merchants", "disabled_merchants",
+        F.coalesce("off", F.lit(False)).alias("disabled"))

@@ -10,7 +10,7 @@ driver.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,56 @@ def amount_metrics(scored: DataFrame) -> DataFrame:
     return agg.select("total_amount", *_rates(F.col("_flagged"), F.col("_ff"), F.col("_fraud"), F.col("total_amount")))
 
 
+def threshold_tradeoff(scored: DataFrame) -> DataFrame:
+    """The payment, merchant and money rates at each flag threshold of 0 to 99 percent.
+
+    A payment is flagged at every threshold strictly below its probability, so one number,
+    how many of them there are, places it. Payments and merchants are counted per such
+    number once, and running sums over these 101 rows give all thresholds.
+    """
+    p = F.col("probability")
+    near = F.ceil(p * 100)  # may be one off by rounding
+    level = F.when(p <= (near - 1) / 100, near - 1).when(p > near / 100, near + 1).otherwise(near)
+    placed = scored.select("merchant_id", "amount", F.col("class") == 1, F.least(F.greatest(level, F.lit(0)), F.lit(100))).toDF(
+        "merchant_id", "amount", "fraud", "level")
+    per_level = placed.groupBy("merchant_id", "level").agg(
+        F.count(F.lit(1)).alias("txn"), F.count_if("fraud").alias("txn_fraud"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    merchants = per_level.groupBy("merchant_id").agg(
+        F.max("level").alias("level"), F.sum("amount").alias("amount"), (F.sum("txn_fraud") > 0).alias("fraud"))
+    kinds = ("txn", "merchant", "amount")
+    sums = [k + end for k in kinds for end in ("", "_fraud")]
+    parts = [
+        per_level.select("level", "txn", "txn_fraud"),
+        merchants.select("level", F.lit(1).alias("merchant"), F.col("fraud").cast("int").alias("merchant_fraud"), "amount",
+                         F.when(F.col("fraud"), F.col("amount")).alias("amount_fraud")),
+        scored.sparkSession.range(101).select(F.col("id").alias("level")),
+    ]
+    counts = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    by_level = counts.groupBy("level").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    above, everything = Window.orderBy(F.desc("level")), Window.partitionBy()
+    totals = by_level.select(
+        "level", *[F.sum(c).over(above).alias(c) for c in sums], *[F.sum(c).over(everything).alias(f"all_{c}") for c in sums])
+    return totals.where("level > 0").select(
+        (F.col("level") - 1).cast("int").alias("threshold_pct"),
+        *[rate.alias(f"{k}_{name}") for k in kinds for name, rate in (
+            ("queue_rate", ratio(F.col(k), F.col(f"all_{k}"))),
+            ("precision", ratio(F.col(f"{k}_fraud"), F.col(k))),
+            ("recall", ratio(F.col(f"{k}_fraud"), F.col(f"all_{k}_fraud"))))])
+
+
+def side_report(scored: DataFrame) -> DataFrame:
+    """Accuracy of the flags and area under the ROC curve on each side, train and test, of a scored split."""
+    rows = []
+    for side in ("train", "test"):
+        part = scored.where(F.col("side") == side)
+        flags = classification_metrics(part).first()
+        fraud = part.where("class = 1").count()
+        rows.append((side, flags["rows"], fraud, *[flags[c] for c in ("accuracy", "precision", "recall", "f1")],
+                     roc_auc(part).first()["auc"]))
+    return scored.sparkSession.createDataFrame(
+        rows, "side string, payments long, fraud_payments long, accuracy double, precision double, recall double, f1 double, auc double")
+
+
 def first_flags(scored: DataFrame) -> DataFrame:
     """Per merchant, the earliest flagged payment time and whether any payment is fraud."""
     return scored.groupBy("merchant_id").agg(

@@ -86,12 +86,16 @@ def declined_payments(current: DataFrame, spine: DataFrame, cfg: Config) -> Data
 
 
 def first_attempt(current: DataFrame, spine: DataFrame, cfg: Config) -> DataFrame:
-    """Per spine merchant, the earliest successful or declined attempt above the floor."""
+    """Per spine merchant, the earliest successful or declined attempt above the floor.
+
+    Attempts are reduced to one row per merchant before the join, so a busy merchant's
+    payments never meet in one task.
+    """
     return (
         current.where(
             (is_successful() | is_declined()) & (F.col("amount") > F.lit(cfg.decline_min_amount))
         )
-        .join(spine_merchants(spine), "merchant_id", "left_semi")
         .groupBy("merchant_id")
         .agg(F.min("ts").alias("first_attempt_ts"))
+        .join(spine_merchants(spine), "merchant_id", "left_semi")
     )

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 def latest_snapshot(df: DataFrame, snap_col: str = "snap_date", scope: Sequence[str] | None = None) -> DataFrame:
     """Rows whose snapshot date is the greatest, overall or within each ``scope`` group.
 
-    Overall, the maximum is a scalar aggregate joined back by broadcast (one row), so
-    the scan is filtered without a shuffle of the table. Within a scope, the
+    Overall, the maximum is a scalar subquery, so a table partitioned by snapshot date is
+    read only in its newest partition. Within a scope, the
     per-scope maxima (one row per scope value) are joined back by a join that adaptive
     execution broadcasts only when the maxima prove small at run time; a null scope
     value is its own group.
     """
     if not scope:
-        top = df.agg(F.max(snap_col).alias("_top"))
-        return df.join(F.broadcast(top), F.col(snap_col) == F.col("_top"), "left_semi")
+        return df.where(F.col(snap_col) == df.agg(F.max(snap_col)).scalar())
     keys = list(scope)
     tops = df.groupBy(*keys).agg(F.max(snap_col).alias("_top"))
     cond = [df[k].eqNullSafe(tops[k]) for k in keys] + [df[snap_col] == tops["_top"]]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cnpguard import config as C
 from cnpguard.config import DEFAULT, Config
+from cnpguard.operators import audit
 from cnpguard.operators import labels as lab
 from cnpguard.operators import merchants as mer
+from cnpguard.operators import onboarding as onb
+from cnpguard.operators.graph import connected_components
 from cnpguard.plans.context import RunContext
 from cnpguard.sources.tables import write_and_reload
 
@@ -84,3 +90,47 @@ def label_distribution(spark: SparkSession, source_dir: str, cfg: Config = DEFAU
 def model_population(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Labelled spine payments made through pay links or the virtual terminal."""
     return RunContext(spark, source_dir, cfg).model_population
+
+
+def value_distribution(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Values of the label inputs that reviewers look at, one named report each.
+
+    They are the first proxy and anonymiser signals of all applications, the status of
+    merchants whose closing note mentions fraud, and the labels of merchants closed as
+    prohibited, churned or with such a note. ``audit.value_distribution`` gives the same
+    report for any other column.
+    """
+    ctx = RunContext(spark, source_dir, cfg)
+    heads = onb.list_heads(onb.collapse_application_vars(ctx.t.application_vars))
+    merchants = write_and_reload(
+        ctx.risk_rates.select("merchant_id", "prohibited", "churned", "fraud_closure",
+                              lab.label_rule(cfg.label_rules).alias("label"))
+        .join(ctx.gpv_status.select("merchant_id", "status"), "merchant_id"), "merchant_reviews")
+    reports = {
+        "proxy": audit.value_distribution(heads, "proxy_1"),
+        "anonymiser": audit.value_distribution(heads, "anonymiser_1"),
+        "fraud_note_status": audit.value_distribution(merchants, "status", F.col("fraud_closure")),
+        "prohibited_labels": audit.value_distribution(merchants, "label", F.col("prohibited")),
+        "churned_labels": audit.value_distribution(merchants, "label", F.col("churned")),
+        "fraud_note_labels": audit.value_distribution(merchants, "label", F.col("fraud_closure")),
+    }
+    return reduce(DataFrame.unionByName,
+                  [df.select(F.lit(name).alias("report"), "value", "rows", "share") for name, df in reports.items()])
+
+
+def chargeback_maturity(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """How much of each month's volume was charged back after 30 to 180 days."""
+    ctx = RunContext(spark, source_dir, cfg)
+    return lab.chargeback_maturity(ctx.current, ctx.t.chargebacks, cfg)
+
+
+def linked_merchants(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Groups of merchants that share bank accounts or shopper accounts, with their disabled members."""
+    ctx = RunContext(spark, source_dir, cfg)
+    banks = ctx.bank_accounts.where(~F.col("fingerprint").isin(*C.PLACEHOLDER_IDS))
+    decided = onb.decided_applications(ctx.t.application_cases, ctx.t.applications)
+    shoppers = decided.where(F.length("shopper_id") > 3)
+    links = mer.shared_key_links(banks, "merchant_id", "fingerprint").unionByName(
+        mer.shared_key_links(shoppers, "application_id", "shopper_id"))
+    groups = connected_components(links, "merchant_groups")
+    return mer.merchant_groups(groups, mer.payments_disabled_merchants(ctx.t.merchants, cfg))

@@ -33,17 +33,25 @@ def build_payment_features(ctx: RunContext, spine: DataFrame | None = None) -> D
     )
 
 
-def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
-    spine = spine if spine is not None else ctx.spine
-    payment = build_payment_features(ctx, spine)
-    merchants = ft.merchant_feature_table(
+def build_merchant_features(ctx: RunContext, spine: DataFrame) -> DataFrame:
+    return ft.merchant_feature_table(
         spine_merchants(spine),
         onb.collapse_application_vars(ctx.t.application_vars),
         onb.decided_applications(ctx.t.application_cases, ctx.t.applications),
         onb.shopper_profile(ctx.t.shoppers, ctx.cfg.as_of.year),
         mer.routing_risk(ctx.bank_accounts),
     )
-    return ft.full_feature_table(payment, merchants)
+
+
+def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
+    spine = spine if spine is not None else ctx.spine
+    return ft.full_feature_table(build_payment_features(ctx, spine), build_merchant_features(ctx, spine))
+
+
+def merchant_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Onboarding, bank and shopper features of each spine merchant, before they are joined to payments."""
+    ctx = RunContext(spark, source_dir, cfg)
+    return build_merchant_features(ctx, ctx.spine)
 
 
 def payment_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -146,6 +154,11 @@ def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
     return write_and_reload(scored, "scored_payments")
 
 
+def holdout_report(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Accuracy of the saved classifier on its training payments next to that on the held-out merchants."""
+    return met.side_report(score_payments(spark, source_dir, cfg))
+
+
 def cross_validate_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Refit on each split and average nine test metrics (null-valued splits left out).
 

@@ -102,6 +102,12 @@ def elapsed_day_features(spark: SparkSession, source_dir: str, cfg: Config = DEF
     return feat.elapsed_day_features(ctx.current, ctx.spine, ctx.first_attempts)
 
 
+def payment_attributes(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Subtype, channel, service flags and elapsed days of each spine payment, as the model table has them."""
+    ctx = RunContext(spark, source_dir, cfg)
+    return feat.payment_attributes(ctx.current, ctx.spine, ctx.first_attempts)
+
+
 def history_rate_features(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Rates from the GPV, decline and chargeback histories, computed in one timeline pass."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
