@@ -2,8 +2,8 @@
 
 Links in the pages give a graph of hosts. Trust starts at hosts whose pages the rules
 allow and flows along links, as in personalised PageRank. Distrust starts at hosts whose
-pages the rules block and flows against the links, so a host that links to blocked hosts
-inherits it. A host that no rule decides is blocked when its distrust outweighs its trust.
+pages the rules block. Every other host has it by the share of its own links that lead to
+distrusted hosts, however many others link there. A host that no rule decides is blocked when its distrust outweighs its trust.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ DAMPING = 0.85
 ROUNDS = 12
 # A host is a seed when this share of its pages is under rules of one verdict.
 SEED_SHARE = 0.5
-# A fully blocked host has a distrust of 1 or more; less than this share of it is ignored.
+# A fully blocked host has a distrust of 1; less than this share of it is ignored.
 MIN_DISTRUST = 0.1
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -51,27 +51,31 @@ def rule_match(host: F.Column, path: F.Column, rules=RULES) -> tuple[F.Column, F
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Weighted links between different hosts: columns (src, dst, weight), weights of a source adding up to 1."""
+    """Weighted links between different hosts: columns (src, dst, weight, evidence).
+
+    The weights of a source add up to 1. ``evidence`` counts one more link that leads
+    nowhere, so that a host with a single link is judged less surely than one with many.
+    """
     target = F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))
     links = pages.where("host != ''").select(F.col("host").alias("src"), target.alias("dst")).select(
         "src", F.translate("dst", _UPPER, _LOWER).alias("dst")).where("src != dst").groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("n"))
     total = links.groupBy("src").agg(F.sum("n").alias("total"))
-    return links.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
+    return links.join(total, "src").select(
+        "src", "dst", (F.col("n") / F.col("total")).alias("weight"), (F.col("n") / (F.col("total") + 1)).alias("evidence"))
 
 
 def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank of two kinds of mass at once: columns (host, trust, distrust).
+    """Trust and distrust of every host that has any: columns (host, trust, distrust).
 
     ``seeds`` has the columns host, trust and distrust with starting mass. Trust moves
-    from a linking host to the linked one by the weight of the link, distrust the other
-    way round by the weight of the link among all links to the blocked host. A seed keeps
-    its starting mass, and each further step along links counts ``damping`` times as much.
+    from a linking host to the linked one by the weight of the link. A host's distrust is
+    the mean distrust of the hosts it links to, so it doesn't depend on who else links to
+    them. A seed keeps at least its starting mass, and each further step along links counts
+    ``damping`` times as much.
     """
-    incoming = links.groupBy("dst").agg(F.sum("weight").alias("received"))
     both = links.select(F.col("src").alias("host"), F.col("dst").alias("to"), "weight", F.lit(0.0).alias("back")).unionByName(
-        links.join(incoming, "dst").select(F.col("dst").alias("host"), F.col("src").alias("to"), F.lit(0.0).alias("weight"),
-                                           (F.col("weight") / F.col("received")).alias("back")))
+        links.select(F.col("dst").alias("host"), F.col("src").alias("to"), F.lit(0.0).alias("weight"), F.col("evidence").alias("back")))
     moves = write_and_reload(both, "host_links")
     scores = seeds
     if not moves.take(1):
@@ -80,7 +84,9 @@ def propagate(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping:
         moved = scores.where("trust + distrust > 0").join(moves, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("weight") * damping).alias("trust"),
             (F.col("distrust") * F.col("back") * damping).alias("distrust"))
-        scores = seeds.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = seeds.withColumn("least", F.col("distrust")).withColumn("distrust", F.lit(0.0)).unionByName(
+            moved.withColumn("least", F.lit(0.0))).groupBy("host").agg(
+            F.sum("trust").alias("trust"), F.greatest(F.sum("distrust"), F.max("least")).alias("distrust"))
         if step % 4 == 0 or step == rounds:  # keep the plan short
             scores = write_and_reload(scores, "host_scores")
     return scores

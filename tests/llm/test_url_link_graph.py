@@ -34,5 +34,14 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert judge_urls(spark.createDataFrame(rows, COLUMNS)).count() == len(rows)
 
 
+def test_hosts_that_link_to_a_popular_blocked_host_are_blocked(spark):
+    spam, other = '<a href="http://bad.net/x">x</a>', '<a href="http://alone.com/">y</a>'
+    farms = [(i, f"http://farm{i}.com/", spam, None) for i in range(300)]
+    rows = [*farms, (900, "http://bad.net/x", "", None), (901, "http://alone.com/", "", None), (902, "http://mixed.com/", spam + other * 20, None)]
+    found = judged(spark, rows)
+    assert {found[i].verdict for i in range(300)} == {"block"}
+    assert (found[901].verdict, found[902].verdict) == ("allow", "allow")
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
