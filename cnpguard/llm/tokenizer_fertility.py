@@ -4,13 +4,14 @@ Natural text of a language that a vocabulary covers needs few tokens per word, h
 any single-byte tokens, and spreads over many different tokens. Markup, random strings,
 broken encodings and one repeated phrase leave that range. The rule measures
 characters per token, the share of byte-fallback tokens and the entropy of the token
-distribution of every whole text, and rejects texts outside the band of their language.
+distribution of every whole text, and rejects texts outside the band of their language,
+which follows from the trusted texts in it.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cnpguard.llm.text_batches import measure_texts, split_words
-from cnpguard.sources.tables import read_table
+from cnpguard.sources.tables import read_table, write_and_reload
 
 VOCABULARY = "piece_bpe_32k.model"
 MIN_WORDS = 50
@@ -43,7 +44,12 @@ class Band:
     min_entropy: float
 
 
-# Bands by language code; other languages, and rows without one, take the widest band.
+# Trusted texts of a language outside these quantiles are as unusual as what the rule rejects. With fewer
+# trusted texts than MIN_TRUSTED the quantiles say little, and the language keeps its fixed band.
+QUANTILE = 0.005
+MIN_TRUSTED = 100
+
+# Fixed bands by language code; other languages, and rows without one, take the widest band.
 BANDS = {
     "en": Band(1.5, 8.0, 0.05, 4.0),
     "de": Band(1.4, 8.0, 0.05, 4.0),
@@ -159,6 +165,29 @@ def apply_rules(docs: DataFrame, vocabulary: str, keep: list[str], text: str = "
         "kept", ~F.col("base_failed") & _in_band(F.col("document")[lang], bands, other))
 
 
+def trusted_bands(docs: DataFrame, labels: DataFrame, vocabulary: str) -> dict[str, Band]:
+    """Bands by language, from quantiles of the measures over its good, non-toxic texts that pass the base rule.
+
+    The limit on byte tokens is never below the fixed one, as a rare symbol is no fault.
+    """
+    good = write_and_reload(
+        labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct(), "trusted_ids")
+    trusted = docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi")
+    chars, share = F.col("word_chars") / F.col("n_tokens"), F.col("n_byte_tokens") / F.col("n_tokens")
+
+    def quantile(measure: F.Column, q: float) -> F.Column:
+        return F.percentile_approx(measure, F.lit(q), F.lit(10_000))
+
+    rows = apply_rules(trusted, vocabulary, ["lang"]).where("NOT base_failed AND document.lang IS NOT NULL").groupBy(
+        F.col("document.lang").alias("lang")).agg(
+        F.count(F.lit(1)).alias("n"), quantile(chars, QUANTILE).alias("low"), quantile(chars, 1 - QUANTILE).alias("high"),
+        quantile(share, 1 - QUANTILE).alias("bytes"), quantile(F.col("token_entropy"), QUANTILE).alias("entropy")).where(
+        F.col("n") >= MIN_TRUSTED).collect()
+    found = {r.lang: Band(r.low, r.high, r.bytes, r.entropy) for r in rows}
+    return BANDS | {lang: replace(b, max_byte_share=max(b.max_byte_share, BANDS.get(lang, ANY_LANGUAGE).max_byte_share))
+                    for lang, b in found.items()}
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -166,11 +195,12 @@ def default_vocabulary() -> str:
 def tokenizer_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = read_table(spark, source_dir, "documents")
-    out = apply_rules(docs, default_vocabulary(), keep=["doc_id", "lang"])
+    bands = trusted_bands(docs, read_table(spark, source_dir, "labels"), default_vocabulary())
+    out = apply_rules(docs, default_vocabulary(), keep=["doc_id", "lang"], bands=bands)
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return out.select("document.doc_id", *base, "base_failed", "kept", "n_tokens", "n_byte_tokens", "token_entropy")
 
 
-def keep_accepted(docs: DataFrame, vocabulary: str) -> DataFrame:
+def keep_accepted(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = BANDS) -> DataFrame:
     """The documents that the rules accept, with their columns unchanged."""
-    return apply_rules(docs, vocabulary, keep=docs.columns).where("kept").select("document.*")
+    return apply_rules(docs, vocabulary, keep=docs.columns, bands=bands).where("kept").select("document.*")

@@ -21,7 +21,9 @@ def keep_fluent_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_regular_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents and those that a public tokenizer splits in unusual ways."""
-    return tokenizer_fertility.keep_accepted(docs, tokenizer_fertility.default_vocabulary())
+    vocabulary = tokenizer_fertility.default_vocabulary()
+    bands = tokenizer_fertility.trusted_bands(docs, read_table(spark, sf_dir, "labels"), vocabulary)
+    return tokenizer_fertility.keep_accepted(docs, vocabulary, bands)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

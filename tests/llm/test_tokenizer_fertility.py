@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import sentencepiece
+from pyspark.sql.functions import avg, col
 
-from cnpguard.llm.tokenizer_fertility import apply_rules, default_vocabulary, keep_accepted
+from cnpguard.llm.tokenizer_fertility import apply_rules, default_vocabulary, keep_accepted, trusted_bands
 
 DOCS = "doc_id long, text string, lang string, n_words string, kept string"
 PROSE = ("The harbour was quiet before sunrise and a few gulls followed the first boat out to sea. Nobody on the pier "
@@ -46,3 +47,14 @@ def test_prose_stays_and_repeated_or_random_text_goes(spark):
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.collect()] == [0]
     assert keep_accepted(docs.limit(0), default_vocabulary()).count() == 0
+
+
+def test_bands_of_trusted_texts_reject_held_out_poor_ones_and_keep_clean_ones(spark):
+    """Bands from the even documents of a labelled corpus, judged on the odd ones."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    bands = trusted_bands(docs, labels.where("doc_id % 2 = 0"), default_vocabulary())
+    held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    out = apply_rules(held_out, default_vocabulary(), ["quality", "lang"], bands=bands).where("NOT base_failed")
+    kept = {r.quality: r.share for r in out.groupBy("document.quality").agg(avg(col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.5 and kept[1] > 0.95
