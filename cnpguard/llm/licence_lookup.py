@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnpguard.llm.licence_texts import LICENCE_TEXTS
+from cnpguard.llm.licence_texts import LICENCE_TEXTS, full_texts
 from cnpguard.sources.tables import read_table
 
 # Spellings that licence-matching guidelines treat as equal, applied in this order.
@@ -40,7 +40,7 @@ def digest(text: F.Column) -> F.Column:
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]] = LICENCE_TEXTS) -> DataFrame:
     """One row (digest, licence) per distinct canonical text of the known licences."""
-    rows = [(name, text) for name, variants in texts.items() for text in variants]
+    rows = [(name, text) for name, variants in texts.items() for text in variants] + full_texts()
     known = spark.createDataFrame(rows, "licence string, text string")
     return known.select(digest(F.col("text")).alias("known_digest"), "licence").groupBy("known_digest").agg(
         F.min("licence").alias("licence"))

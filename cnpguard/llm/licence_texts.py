@@ -1,7 +1,10 @@
-"""Texts of short public licences and of the one-line notices that grant longer ones."""
+"""Texts of public licences and of the notices that grant them; the longer texts are files in ``licences``."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -43,3 +46,20 @@ LICENCE_TEXTS = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
 }
+
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every licence file, ``<SPDX identifier>[+variant].txt``.
+
+    Copies often lack the advice on use that follows the terms, or the numbers of the clauses.
+    """
+    found = []
+    for file in sorted(files("cnpguard.llm").joinpath("licences").iterdir(), key=lambda f: f.name):
+        text, name = file.read_text(encoding="utf-8"), file.name.removesuffix(".txt").split("+")[0]
+        terms = text.split(END_OF_TERMS)[0]
+        for version in {text, terms, terms + END_OF_TERMS} if END_OF_TERMS in text else {text}:
+            found += [(name, version), (name, re.sub(r"(?m)^\s*\d+\.\s", " ", version))]
+    return found

@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 from cnpguard.llm.licence_lookup import find_licences, known_digests
 from cnpguard.llm.licence_texts import LICENCE_TEXTS
 
@@ -20,6 +22,14 @@ def test_whole_texts_match_whatever_their_case_layout_and_copyright_lines(spark)
     assert [t for t, _ in found(spark, texts)] == ["MIT", "ISC", "MIT", None]
 
 
+def test_full_texts_of_longer_licences_are_found(spark):
+    folder = files("cnpguard.llm").joinpath("licences")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [folder.joinpath(f"{n}.txt").read_text(encoding="utf-8") for n in names]
+    assert [t for t, _ in found(spark, [t.replace("\n", "\r\n  ") for t in texts])] == names
+    assert [t for t, _ in found(spark, [texts[0].split("APPENDIX")[0], texts[1].replace("1. ", "* ").replace("2. ", "* ")])] == names[:2]
+
+
 def test_notice_lines_and_texts_without_words(spark):
     texts = ["Prose.\nThis work is licensed under the GNU General Public License, version 3.\nReleased under the MIT licence.",
              "We discussed the Apache License, Version 2.0.", None, "", "!!! ---", "Licensed under CC BY-NC 4.0."]
