@@ -13,7 +13,7 @@ from cnpguard.functions.text import list_pair
 from cnpguard.operators import features as feat
 from cnpguard.operators import labels as lab
 from cnpguard.operators import metrics as met
-from cnpguard.operators.shoppers import ratio_bucket, site_order_ratio_bucket
+from cnpguard.operators.shoppers import site_order_ratio_bucket
 
 UTC = dt.timezone.utc
 
@@ -57,7 +57,6 @@ def test_ratio_buckets(spark):
     ordered = site_order_ratio_bucket(df).orderBy(F.col("shopper_id").cast("int"))
     got = [r["ratio_bucket_code"] for r in ordered.collect()]
     assert got == [5, 5, 0, 4, 3, 2, 1, 0]
-    assert ratio_bucket is not None
 
 
 @pytest.mark.parametrize("text,empty_missing,expect", [
