@@ -61,24 +61,30 @@ def merchant_feature_table(
     collapsed: DataFrame,
     decided: DataFrame,
     profile: DataFrame,
+    counts: DataFrame,
     routing: DataFrame,
 ) -> DataFrame:
     """Onboarding, bank and shopper features of each merchant in ``merchants``.
 
     Joins are on unique keys (one collapsed row per application, one shopper row per
     shopper, one routing row per merchant), so the result keeps one row per merchant.
-    Defaults and codes are applied after the joins.
+    Defaults and codes are applied after the joins. ``counts`` are roll-ups per shopper. Shopper tables are
+    joined to known shopper ids only, so merchants without one never meet in a single task.
     """
     shopper_of = (
         decided.where(F.col("shopper_id").isNotNull() & (F.col("shopper_id") != ""))
         .groupBy(F.col("application_id").alias("merchant_id"))
         .agg(F.min("shopper_id").alias("shopper_id"))
     )
+    shoppers = (
+        shopper_of.where(~F.col("shopper_id").isin(*C.PLACEHOLDER_IDS))
+        .join(profile, "shopper_id", "left").join(counts, "shopper_id", "left").drop("shopper_id")
+    )
     base = (
         merchants.select("merchant_id")
         .join(collapsed.withColumnRenamed("application_id", "merchant_id"), "merchant_id", "left")
         .join(shopper_of, "merchant_id", "left")
-        .join(profile, "shopper_id", "left")
+        .join(shoppers, "merchant_id", "left")
         .join(routing.select("merchant_id", "routing_risk"), "merchant_id", "left")
     )
     d1, d2, dm = onb.list_pair(F.col("device"), empty_is_missing=False)
@@ -108,6 +114,7 @@ def merchant_feature_table(
         F.coalesce(F.col("routing_risk"), F.lit(1)).alias("routing_risk"),
         *onb.risk_code_flags(base),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"shopper_{c}") for c in profile_cols],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in counts.columns if c != "shopper_id"],
     )
 
 

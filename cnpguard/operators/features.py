@@ -181,31 +181,32 @@ def all_history_features(
     current: DataFrame,
     spine: DataFrame,
     declines: DataFrame,
-    chargebacks: DataFrame,
-    payouts: DataFrame,
+    chargebacks: DataFrame | None,
+    payouts: DataFrame | None,
     bank_accounts: DataFrame | None,
     cfg: Config,
 ) -> DataFrame:
-    """Every history family of the spine in one shuffle and one sorted pass."""
+    """Every history family of the spine in one shuffle and one sorted pass; families given as None are left out."""
     h = cfg.horizons_days
-    events = [
-        lifetime_gpv_events(current),
-        rolling_gpv_events(current, cfg),
-        decline_events(declines, cfg),
-        chargeback_events(chargebacks, cfg),
-        payout_events(payouts),
-    ]
-    measures = (LIFETIME_GPV_MEASURES + rolling_gpv_measures(cfg) + decline_measures(cfg)
-                + chargeback_measures(cfg) + PAYOUT_MEASURES)
+    events = [lifetime_gpv_events(current), rolling_gpv_events(current, cfg), decline_events(declines, cfg)]
+    measures = LIFETIME_GPV_MEASURES + rolling_gpv_measures(cfg) + decline_measures(cfg)
+    amounts = _names("gpv_amount", h) + _names("decline_amount", h, lifetime=True)
+    counts = ["lifetime_gpv_count"] + _names("gpv_count", h) + _names("decline_count", h, lifetime=True)
+    if chargebacks is not None:
+        events.append(chargeback_events(chargebacks, cfg))
+        measures += chargeback_measures(cfg)
+        amounts += _names("cb_amount", h)
+        counts += _names("cb_count", h)
+    if payouts is not None:
+        events.append(payout_events(payouts))
+        measures += PAYOUT_MEASURES
+        amounts.append("payout_amount_lifetime")
+        counts.append("payout_count_lifetime")
     if bank_accounts is not None:
         events.append(bank_account_events(bank_accounts))
         measures += BANK_MEASURES
+        counts += BANK_MEASURES
     out = _run(spine, events, measures, cfg)
-    amounts = (_names("gpv_amount", h) + ["decline_amount_lifetime"] + _names("decline_amount", h)
-               + _names("cb_amount", h) + ["payout_amount_lifetime"])
-    counts = (["lifetime_gpv_count"] + _names("gpv_count", h) + ["decline_count_lifetime"]
-              + _names("decline_count", h) + _names("cb_count", h) + ["payout_count_lifetime"]
-              + (BANK_MEASURES if bank_accounts is not None else []))
     lifetime_amount = (
         F.when(F.col("_lifetime_gpv_amounts") > 0, from_cents(F.col("lifetime_gpv_amount")))
         .alias("lifetime_gpv_amount")

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cnpguard.config import DEFAULT, Config, utc
+from cnpguard.operators import drift
 from cnpguard.operators import feature_table as ft
+from cnpguard.operators import features as feat
 from cnpguard.operators import merchants as mer
 from cnpguard.operators import metrics as met
 from cnpguard.operators import model as mdl
 from cnpguard.operators import onboarding as onb
 from cnpguard.operators.payments import spine_merchants
 from cnpguard.plans.context import RunContext
+from cnpguard.plans.shopper_jobs import shopper_counts
 from cnpguard.sources.tables import dataset_path, write_and_reload, write_table
 
 MODEL_NAME = "fraud_classifier"
@@ -39,6 +42,7 @@ def build_merchant_features(ctx: RunContext, spine: DataFrame) -> DataFrame:
         onb.collapse_application_vars(ctx.t.application_vars),
         onb.decided_applications(ctx.t.application_cases, ctx.t.applications),
         onb.shopper_profile(ctx.t.shoppers, ctx.cfg.as_of.year),
+        shopper_counts(ctx.spark, ctx.source_dir),
         mer.routing_risk(ctx.bank_accounts),
     )
 
@@ -76,6 +80,30 @@ def feature_matrix(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
     return assembler.transform(rows).select("txn_id", "merchant_id", "features", "class")
 
 
+def _numeric(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.NumericType) and f.name != "txn_id"]
+
+
+def feature_drift(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+                  since: dt.datetime = utc(2023, 7, 1)) -> DataFrame:
+    """Stability index of each model feature: spine payments from ``since`` on against those before.
+
+    Merchant features are counted per merchant, weighted by its payments, so they are never
+    copied to every payment.
+    """
+    ctx = RunContext(spark, source_dir, cfg).materialise()
+    sides = {"_base": (F.col("ts") < F.lit(since)).cast("long"), "_current": (F.col("ts") >= F.lit(since)).cast("long")}
+    history = feat.all_history_features(ctx.current, ctx.spine, ctx.declines, None, ctx.payouts, ctx.bank_accounts, cfg)
+    attributes = feat.payment_attributes(ctx.current, ctx.spine, ctx.first_attempts).drop("merchant_id")
+    payments = ctx.spine.select("txn_id", "amount").join(history.drop("merchant_id"), "txn_id").join(attributes, "txn_id").withColumns(sides)
+    weights = ctx.spine.withColumns(sides).groupBy("merchant_id").agg(*[F.sum(c).alias(c) for c in sides])
+    merchants = build_merchant_features(ctx, ctx.spine)
+    own = [c for c in _numeric(payments) if c not in sides]
+    counts = drift.value_counts(payments, own, *sides).unionByName(
+        drift.value_counts(weights.join(merchants, "merchant_id", "left"), _numeric(merchants), *sides))
+    return drift.stability_index(write_and_reload(counts, "value_counts"))
+
+
 def merchant_disjoint_split(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     ctx = RunContext(spark, source_dir, cfg)
     return mdl.merchant_disjoint_split(ctx.model_population, cfg.model)

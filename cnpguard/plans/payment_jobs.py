@@ -112,7 +112,7 @@ def history_rate_features(spark: SparkSession, source_dir: str, cfg: Config = DE
     """Rates from the GPV, decline and chargeback histories, computed in one timeline pass."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
     hist = feat.all_history_features(
-        ctx.current, ctx.spine, ctx.declines, ctx.history_chargebacks, ctx.payouts, None, cfg
+        ctx.current, ctx.spine, ctx.declines, ctx.history_chargebacks, None, None, cfg
     )
     return feat.history_rate_features(hist, cfg)
 

@@ -34,12 +34,6 @@ def shopper_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("website_count").alias("sites"), F.sum("order_count").alias("orders"))
 
 
-def vertical_groups(spark: SparkSession, sf_dir: str) -> list[str]:
-    """Names of the vertical groups in use, a fixed vocabulary of some dozens; joint values are split."""
-    names = builder_sessions(spark, sf_dir).select(F.explode(F.split("vertical_group", r"\s*[,;|/]\s*")).alias("g"))
-    return sorted(r.g for r in names.where("g != ''").groupBy(F.lower("g").alias("g")).agg(F.count(F.lit(1))).collect())
-
-
 def sales_list(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
     return read_table(spark, sf_dir, "sales_lists").where(F.col("list_type") == kind)
 
@@ -67,7 +61,7 @@ def distinct_value_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keyword_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return shp.keyword_flags(distinct_value_lists(spark, sf_dir), vertical_groups(spark, sf_dir))
+    return shp.keyword_flags(distinct_value_lists(spark, sf_dir))
 
 
 def site_order_ratio_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,6 +77,16 @@ def cohort_membership_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shp.cohort_membership_flags(shoppers, cohort, campaign, valid, HARDWARE_PRODUCTS)
 
 
+def shopper_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The roll-ups that are numbers, one row per shopper, for the model table."""
+    totals = shopper_commerce_totals(spark, sf_dir).select(
+        "shopper_id", F.col("domain_count").alias("store_domains"), F.col("order_count").alias("store_orders"),
+        F.col("gmv_lifetime").alias("store_sales"))
+    sites = site_order_ratio_bucket(spark, sf_dir).withColumnsRenamed({"sites": "site_count", "orders": "site_orders"})
+    return plan_tier_flags(spark, sf_dir).join(totals, "shopper_id", "full").join(keyword_flags(spark, sf_dir), "shopper_id", "full").join(
+        sites, "shopper_id", "full").join(cohort_membership_flags(spark, sf_dir), "shopper_id", "full")
+
+
 def merchant_master(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wide merchant table with every shopper roll-up attached."""
     lists = distinct_value_lists(spark, sf_dir)
@@ -90,7 +94,7 @@ def merchant_master(spark: SparkSession, sf_dir: str) -> DataFrame:
         plan_tier_flags(spark, sf_dir),
         shopper_commerce_totals(spark, sf_dir),
         lists,
-        shp.keyword_flags(lists, vertical_groups(spark, sf_dir)),
+        shp.keyword_flags(lists),
         site_order_ratio_bucket(spark, sf_dir),
         cohort_membership_flags(spark, sf_dir),
     ]

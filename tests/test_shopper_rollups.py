@@ -86,11 +86,12 @@ def test_distinct_value_lists(spark, sf001):
 
 
 def test_keyword_flags(spark, sf001):
-    names = si.vertical_groups(spark, sf001)
+    names = [g.lower() for g in shp.VERTICAL_GROUPS]
+    assert len(set(names)) == 44
     expected = []
     for k, v in _lists(spark, sf001).items():
         pay = (v.get("payment_types") or "").lower()
-        groups = (v.get("vertical_groups") or "").lower()
+        groups = (v.get("vertical_groups") or "").lower().replace("é", "e")
         expected.append((k, *[int(w in pay) for w in shp.PAYMENT_WORDS],
                          *[int(w in groups) for w in names]))
     assert_same_rows(rows_of_spark(si.keyword_flags(spark, sf001)), expected, "keyword_flags")
