@@ -21,11 +21,14 @@ Ordering ties: a point sorts before an event with the same ``(us, tie)``, so an
 counts only when strictly earlier. Events that must be strictly earlier in *time*
 use ``tie = TIME_ONLY`` (sorting after every point at that instant); events ordered
 by ``(ts, txn_id)`` carry their ``txn_id`` as the tie.
+
+The same pass finds the *latest* value before each point: with maxima instead of sums,
+the greatest ``(time, value)`` so far is the value in force (:func:`latest_before`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,26 +124,47 @@ def totals_before(
     us: str = "us",
     tie: str = "tie",
     bucket_us: int = DAY_US,
+    bucket_totals: DataFrame | None = None,
 ) -> DataFrame:
     """For each point, the sum of every measure over its key's events strictly before it.
 
     ``points`` has ``key``, ``us``, ``tie`` and any payload columns; each events frame has
     ``key``, ``us``, ``tie`` and some of ``measures`` (missing ones are null). Output: the
     point rows with one column per measure, 0 where nothing precedes.
+
+    A caller that keeps totals per bucket passes them as ``bucket_totals`` (rows of ``key``,
+    ``us`` and measures); ``events`` then needs only the events of buckets that hold points.
     """
-    measures = list(measures)
+    out = _running(points, events, list(measures), F.sum, key, us, tie, bucket_us, bucket_totals)
+    return out.withColumns({m: F.coalesce(F.col(m), F.lit(0)) for m in measures})
+
+
+def latest_before(points: DataFrame, versions: DataFrame, value: str, key: str = "merchant_id",
+                  us: str = "us", tie: str = "tie", bucket_us: int = DAY_US) -> DataFrame:
+    """For each point, its key's greatest ``value`` among versions strictly before it, null without one.
+
+    ``value`` is a struct that starts with the version's time, so the greatest is the latest;
+    its further fields settle ties.
+    """
+    return _running(points, [versions], [value], F.max, key, us, tie, bucket_us)
+
+
+def _running(points: DataFrame, events: Sequence[DataFrame], measures: list[str], combine: Callable[[str], Column],
+             key: str, us: str, tie: str, bucket_us: int, bucket_totals: DataFrame | None = None) -> DataFrame:
+    """The points with every measure combined over the events before them, null where nothing precedes."""
     ev = None
     for frame in events:
         ev = frame if ev is None else ev.unionByName(frame, allowMissingColumns=True)
     assert ev is not None, "at least one events frame is needed"
     missing = [m for m in measures if m not in ev.columns]
-    ev = ev.select(key, us, tie, *measures, *[F.lit(0).cast("long").alias(m) for m in missing])
+    ev = ev.select(key, us, tie, *[m for m in measures if m not in missing], *[F.lit(0).cast("long").alias(m) for m in missing])
     ev = ev.where(F.col(us).isNotNull()).withColumn("_bucket", _bucket(F.col(us), bucket_us))
 
     pts = points.where(F.col(us).isNotNull()).withColumn("_bucket", _bucket(F.col(us), bucket_us))
 
-    # Totals of all earlier buckets, looked up only for buckets that hold points.
-    per_bucket = ev.groupBy(key, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
+    # What all earlier buckets come to, looked up only for buckets that hold points.
+    summed = ev if bucket_totals is None else bucket_totals.withColumn("_bucket", _bucket(F.col(us), bucket_us))
+    per_bucket = summed.groupBy(key, "_bucket").agg(*[combine(m).alias(m) for m in measures])
     markers = pts.select(key, "_bucket").distinct().withColumn("_marker", F.lit(True))
     bucket_rows = per_bucket.withColumn("_marker", F.lit(False)).unionByName(
         markers, allowMissingColumns=True
@@ -148,7 +172,7 @@ def totals_before(
     earlier = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
     prefix = (
         bucket_rows.select(
-            key, "_bucket", "_marker", *[F.sum(m).over(earlier).alias(m) for m in measures]
+            key, "_bucket", "_marker", *[combine(m).over(earlier).alias(m) for m in measures]
         )
         .where(F.col("_marker"))
         .select(
@@ -173,10 +197,8 @@ def totals_before(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return timeline.select(
-        key, us, tie, "_kind", *payload, *[F.sum(m).over(running).alias(m) for m in measures]
-    ).where(F.col("_kind") == _POINT).select(
-        key, us, tie, *payload, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures]
-    )
+        key, us, tie, "_kind", *payload, *[combine(m).over(running).alias(m) for m in measures]
+    ).where(F.col("_kind") == _POINT).drop("_kind")
 
 
 def cents(amount: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cnpguard import config as C
 from cnpguard.config import Config
 from cnpguard.operators.features import minor_to_major
+from cnpguard.operators.history import TIME_ONLY, latest_before, micros
 from cnpguard.operators.payments import is_declined, is_successful, spine_merchants
 from cnpguard.operators.snapshots import latest_snapshot, newest_per_key, recent_snapshots
 
@@ -66,16 +67,29 @@ def routing_risk(bank_accounts: DataFrame) -> DataFrame:
         [F.col("created_ts").desc_nulls_last(), F.col("fingerprint").desc_nulls_last(),
          F.col("routing_number").desc_nulls_last()],
     )
-    routing = pad_routing(F.col("routing_number"))
-    return latest.select(
-        "merchant_id",
-        routing.alias("routing_number"),
-        F.when(routing.isin(*C.ROUTING_WATCHLIST), F.lit(0))
-        .when(routing.isNull(), F.lit(1))
-        .otherwise(F.lit(2))
-        .cast("int")
-        .alias("routing_risk"),
-    )
+    return latest.select("merchant_id", *routing_codes(F.col("routing_number")))
+
+
+def routing_codes(number: Column) -> tuple[Column, Column]:
+    """Padded ``routing_number`` and ``routing_risk``: 0 on the watch list, 1 when unknown, else 2."""
+    routing = pad_routing(number)
+    risk = F.when(routing.isin(*C.ROUTING_WATCHLIST), F.lit(0)).when(routing.isNull(), F.lit(1)).otherwise(F.lit(2))
+    return routing.alias("routing_number"), risk.cast("int").alias("routing_risk")
+
+
+def bank_risk_at_payment(bank_accounts: DataFrame, spine: DataFrame, cfg: Config) -> DataFrame:
+    """Routing number and watch-list code of the account each spine payment's merchant had at that time.
+
+    The account is the one that :func:`routing_risk` would choose among those created strictly
+    before the payment; accounts without a creation time never count as earlier.
+    """
+    account = F.struct("created_ts", "fingerprint", "routing_number")
+    added = bank_accounts.where(F.col("created_ts").isNotNull()).select(
+        "merchant_id", micros("created_ts").alias("us"), F.lit(TIME_ONLY).alias("tie"), account.alias("account"))
+    points = spine.select("merchant_id", "txn_id", micros("ts").alias("us"), F.col("txn_id").alias("tie"))
+    return latest_before(points, added, "account", bucket_us=cfg.history_bucket_us).select(
+        "txn_id", "merchant_id", *routing_codes(F.col("account.routing_number")),
+        F.col("account.created_ts").alias("account_created_ts"))
 
 
 def merchant_urls(merchants: DataFrame, spine: DataFrame, cfg: Config) -> DataFrame:

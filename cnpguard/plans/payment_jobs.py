@@ -90,6 +90,12 @@ def routing_risk(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) ->
     return mer.routing_risk(RunContext(spark, source_dir, cfg).bank_accounts)
 
 
+def bank_risk_at_payment(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Bank account risk as it stood at each spine payment, without accounts added later."""
+    ctx = RunContext(spark, source_dir, cfg)
+    return mer.bank_risk_at_payment(ctx.bank_accounts, ctx.spine, cfg)
+
+
 def routing_risk_distribution(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Merchants with a bank account per routing watch-list code, with their share."""
     codes = mer.routing_risk(RunContext(spark, source_dir, cfg).bank_accounts)
