@@ -46,12 +46,14 @@ def current_payments(payments: DataFrame, cfg: Config) -> DataFrame:
     return current_rows(payments, "txn_id", cfg.snapshot_floor)
 
 
-def root_us_tenders(tenders: DataFrame) -> DataFrame:
-    """Root tenders of the newest US snapshot, one per ``txn_id`` with its smallest uuid."""
-    us = tenders.where(F.col("region") == "US")
+def root_us_tenders(tenders: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Root tenders of the newest US snapshot, one per ``txn_id`` with its smallest uuid.
+
+    With ``only``, a table of distinct ``txn_id``, those of other payments are left out.
+    """
+    roots = latest_snapshot(tenders.where(F.col("region") == "US")).where(F.col("parent_id").isNull())
     return (
-        latest_snapshot(us)
-        .where(F.col("parent_id").isNull())
+        (roots if only is None else roots.join(only, "txn_id"))
         .groupBy("txn_id")
         .agg(F.min("txn_uuid").alias("txn_uuid"))
     )
