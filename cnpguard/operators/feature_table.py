@@ -15,6 +15,7 @@ from cnpguard.config import Config
 from cnpguard.functions.text import ordinal_code
 from cnpguard.operators import features as feat
 from cnpguard.operators import onboarding as onb
+from cnpguard.operators.hot_keys import hot_keys, join_split
 
 KEYS = ("txn_id", "merchant_id", "ts")
 
@@ -35,12 +36,8 @@ def payment_feature_table(
     with_rates = feat.history_rate_features(hist, cfg, keep=True)
     attrs = feat.payment_attributes(current, spine, first_attempts).drop(
         "merchant_id", "source_class", "subtype", "channel")
-    df = (
-        spine.select("txn_id", "amount")
-        .join(with_rates, "txn_id", "inner")
-        .join(attrs, "txn_id", "left")
-        .join(urls.select("merchant_id", "has_url"), "merchant_id", "left")
-    )
+    df = spine.select("txn_id", "amount").join(with_rates, "txn_id", "inner").join(attrs, "txn_id", "left")
+    df = join_split(df, urls.select("merchant_id", "has_url"), "merchant_id", "txn_id", hot_keys(spine, "merchant_id"))
     keys = list(KEYS) + ["amount"]
     features = [c for c in df.columns if c not in keys]
     return df.select(
@@ -118,10 +115,10 @@ def merchant_feature_table(
     )
 
 
-def full_feature_table(payment_features: DataFrame, merchant_features: DataFrame) -> DataFrame:
-    """Payment features with their merchant's features attached by one left join."""
+def full_feature_table(payment_features: DataFrame, merchant_features: DataFrame, spine: DataFrame) -> DataFrame:
+    """Payment features with their merchant's features attached by one left join; ``spine`` shows which merchants are hot."""
     merchant_cols = [c for c in merchant_features.columns if c != "merchant_id"]
-    joined = payment_features.join(merchant_features, "merchant_id", "left")
+    joined = join_split(payment_features, merchant_features, "merchant_id", "txn_id", hot_keys(spine, "merchant_id"))
     return joined.select(
         *[c for c in payment_features.columns],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in merchant_cols],

@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,39 +200,49 @@ def first_flag_payments(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_flags(scored: DataFrame) -> DataFrame:
-    ff = first_flags(scored)
-    return scored.select("txn_id", "merchant_id", "ts", "amount").join(ff, "merchant_id", "left").withColumn(
-        "post_flag", F.coalesce(F.col("ts") >= F.col("first_flag_ts"), F.lit(False))
-    )
+def flagged_hours(scored: DataFrame) -> DataFrame:
+    """Per merchant and hour: payments, money, and the money from the merchant's first flag on.
+
+    Rows are added up per hour before a merchant's hours are put in order, so the payments of
+    a busy merchant never meet in one task. ``post_flag`` tells whether the hour has any payment at
+    or after the first flag, ``m_fraud`` whether any payment of the merchant is fraud.
+    """
+    amount, fraud = F.coalesce("amount", F.lit(0)), F.col("class") == 1
+    first = F.min(F.when(F.col("flag"), F.col("ts"))).over(Window.partitionBy("merchant_id", "hour"))
+    rows = scored.withColumn("hour", F.date_trunc("hour", "ts")).withColumn("first", first)
+    hours = rows.groupBy("merchant_id", "hour").agg(
+        F.count(F.lit(1)).alias("txn"), F.count_if("flag").alias("txn_flag"), F.count_if(F.col("flag") & fraud).alias("txn_flag_fraud"),
+        F.count_if(fraud).alias("txn_fraud"), F.sum(amount).alias("amount"),
+        F.sum(F.when(F.col("ts") >= F.col("first"), amount).otherwise(0)).alias("own_post"))
+    merchant = Window.partitionBy("merchant_id")
+    flagged_before = F.coalesce(F.sum("txn_flag").over(merchant.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)) > 0, F.lit(False))
+    return hours.select(
+        "*", F.when(flagged_before, F.col("amount")).otherwise(F.col("own_post")).alias("post_amount"),
+        (flagged_before | (F.col("txn_flag") > 0)).alias("post_flag"), (F.sum("txn_fraud").over(merchant) > 0).alias("m_fraud"))
 
 
 def post_flag_amount_metrics(scored: DataFrame) -> DataFrame:
     """Money-weighted rates counting only payments from each merchant's first flag on."""
-    df = _with_first_flags(scored)
-    amt = F.coalesce(F.col("amount"), F.lit(0))
-    fraud = F.col("m_fraud") == 1
-    agg = df.agg(
-        F.sum(amt).alias("_total"),
-        F.sum(F.when(F.col("post_flag"), amt).otherwise(0)).alias("_flagged"),
-        F.sum(F.when(F.col("post_flag") & fraud, amt).otherwise(0)).alias("_ff"),
-        F.sum(F.when(fraud, amt).otherwise(0)).alias("_fraud"),
+    fraud = F.col("m_fraud")
+    agg = flagged_hours(scored).agg(
+        F.sum("amount").alias("_total"),
+        F.sum("post_amount").alias("_flagged"),
+        F.sum(F.when(fraud, F.col("post_amount")).otherwise(0)).alias("_ff"),
+        F.sum(F.when(fraud, F.col("amount")).otherwise(0)).alias("_fraud"),
     )
     return agg.select(*_rates(F.col("_flagged"), F.col("_ff"), F.col("_fraud"), F.col("_total")))
 
 
 def monthly_metrics(scored: DataFrame) -> DataFrame:
     """Per UTC month, merchant and post-flag money rates in percent; flags carry across months."""
-    df = _with_first_flags(scored).withColumn("month", F.trunc(F.col("ts"), "month"))
-    amt = F.coalesce(F.col("amount"), F.lit(0))
-    fraud = F.col("m_fraud") == 1
-    per_merchant = df.groupBy("month", "merchant_id").agg(
-        F.max(F.col("post_flag").cast("int")).alias("mm_flag"),
-        F.first(F.col("m_fraud")).alias("m_fraud"),
-        F.sum(amt).alias("mm_amount"),
-        F.sum(F.when(F.col("post_flag"), amt).otherwise(0)).alias("mm_post"),
+    fraud = F.col("m_fraud")
+    per_merchant = flagged_hours(scored).groupBy(F.trunc("hour", "month").alias("month"), "merchant_id").agg(
+        F.max("post_flag").alias("mm_flag"),
+        F.first("m_fraud").alias("m_fraud"),
+        F.sum("amount").alias("mm_amount"),
+        F.sum("post_amount").alias("mm_post"),
     )
-    flagged = F.col("mm_flag") == 1
+    flagged = F.col("mm_flag")
     agg = per_merchant.groupBy("month").agg(
         F.count(F.lit(1)).alias("_m"),
         F.count_if(flagged).alias("_mf"),
@@ -252,6 +264,50 @@ def monthly_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+# Chance that a merchant is drawn at most 0, 1, 2 ... times when as many are drawn as there are.
+DRAWN_AT_MOST = tuple(math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12))
+
+
+def metric_intervals(scored: DataFrame, repeats: int = 1000) -> DataFrame:
+    """The payment, merchant, money and post-flag rates with the range that other merchants could have given.
+
+    Merchants are redrawn with replacement ``repeats`` times, each with all its payments. How
+    often a repeat draws a merchant follows from a hash of both, by the Poisson distribution that such
+    draws have among many merchants. So one aggregation covers all repeats, and reruns agree.
+    """
+    cents = {c: F.sum(F.col(c) * 100).cast("long").alias(c) for c in ("amount", "post_amount")}
+    sums = flagged_hours(scored).groupBy("merchant_id").agg(
+        *[F.sum(c).alias(c) for c in ("txn", "txn_flag", "txn_flag_fraud", "txn_fraud")], *cents.values())
+    flag, fraud = F.col("txn_flag") > 0, F.col("txn_fraud") > 0
+
+    def family(total: Column, flagged: Column) -> tuple[Column, ...]:
+        return total, flagged, F.when(fraud, flagged).otherwise(0), F.when(fraud, total).otherwise(0)
+
+    one, amount = F.lit(1), F.col("amount")
+    families = {
+        "txn": tuple(F.col(c) for c in ("txn", "txn_flag", "txn_flag_fraud", "txn_fraud")),
+        "merchant": family(one, F.when(flag, 1).otherwise(0)),
+        "amount": family(amount, F.when(flag, amount).otherwise(0)),
+        "post_flag_amount": family(amount, F.col("post_amount")),
+    }
+    parts = [(f"{name}_{i}", c) for name, columns in families.items() for i, c in enumerate(columns)]
+    merchants = sums.select("merchant_id", *[c.cast("long").alias(n) for n, c in parts])
+    chance = F.pmod(F.xxhash64("merchant_id", "repeat"), F.lit(1 << 40)) / float(1 << 40)
+    drawn = sum((chance >= limit).cast("int") for limit in DRAWN_AT_MOST)
+    draws = merchants.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats)))).withColumn(
+        "drawn", F.when(F.col("repeat") == 0, 1).otherwise(drawn))  # repeat 0 is the table as it is
+    totals = draws.groupBy("repeat").agg(*[F.sum(F.col(n) * F.col("drawn")).alias(n) for n, _ in parts])
+    rates = []
+    for name in families:
+        total, flagged, both, positive = (F.col(f"{name}_{i}") for i in range(4))
+        rates += [(f"{name}_queue_rate", ratio(flagged, total)), (f"{name}_precision", ratio(both, flagged)),
+                  (f"{name}_recall", ratio(both, positive))]
+    rows = totals.select("repeat", F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), r.alias("rate")) for n, r in rates])))
+    value, redrawn = F.max(F.when(F.col("repeat") == 0, F.col("rate"))), F.when(F.col("repeat") > 0, F.col("rate"))
+    return rows.groupBy("metric").agg(value.alias("value"), *[
+        F.when(value.isNotNull(), F.percentile(redrawn, F.lit(q))).alias(n) for n, q in (("lower", 0.025), ("upper", 0.975))])
+
+
 def fraud_prevalence(population: DataFrame, splits: DataFrame | None) -> DataFrame:
     """Share of positive payments and merchants overall and per split side."""
     def summarise(df: DataFrame, scope: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from cnpguard.operators.graph import connected_components
 from cnpguard.plans.context import RunContext
 from cnpguard.sources.tables import write_and_reload
 
+MONTH_STARTS = tuple(dt.date(2023, month, 1) for month in range(2, 9))
+
 
 def merchant_gpv_status(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return RunContext(spark, source_dir, cfg).gpv_status
@@ -73,6 +77,13 @@ def merchant_labels(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
     return write_and_reload(labels, "merchant_labels")
 
 
+def merchant_labels_as_of(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+                          dates: Sequence[dt.date] = MONTH_STARTS) -> DataFrame:
+    """Risk rates and label of every merchant as known on each date, for training without hindsight."""
+    ctx = RunContext(spark, source_dir, cfg)
+    return lab.merchant_labels_as_of(ctx.current, ctx.t.chargebacks, ctx.t.ledger, ctx.t.payouts, dates, cfg)
+
+
 def payment_targets(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Label and fraud class of every spine payment, written as the labelled payment table."""
     targets = RunContext(spark, source_dir, cfg).targets

@@ -21,6 +21,7 @@ from cnpguard.operators import model as mdl
 from cnpguard.operators import onboarding as onb
 from cnpguard.operators.payments import spine_merchants
 from cnpguard.plans.context import RunContext
+from cnpguard.plans.label_jobs import linked_merchants
 from cnpguard.plans.shopper_jobs import shopper_counts
 from cnpguard.sources.tables import dataset_path, write_and_reload, write_table
 
@@ -49,7 +50,7 @@ def build_merchant_features(ctx: RunContext, spine: DataFrame) -> DataFrame:
 
 def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
     spine = spine if spine is not None else ctx.spine
-    return ft.full_feature_table(build_payment_features(ctx, spine), build_merchant_features(ctx, spine))
+    return ft.full_feature_table(build_payment_features(ctx, spine), build_merchant_features(ctx, spine), spine)
 
 
 def merchant_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -109,6 +110,15 @@ def merchant_disjoint_split(spark: SparkSession, source_dir: str, cfg: Config =
     return mdl.merchant_disjoint_split(ctx.model_population, cfg.model)
 
 
+def linked_merchant_split(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Splits of the model population's merchants in which linked merchants are on one side."""
+    ctx = RunContext(spark, source_dir, cfg)
+    links = linked_merchants(spark, source_dir, cfg).select("merchant_id", "group_id")
+    groups = ctx.model_population.select("merchant_id").distinct().join(links, "merchant_id", "left").select(
+        "merchant_id", F.coalesce("group_id", "merchant_id").alias("group_id"))
+    return mdl.group_disjoint_split(write_and_reload(groups, "population_groups"), cfg.model)
+
+
 def class_weights(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return mdl.class_weights(merchant_disjoint_split(spark, source_dir, cfg))
 

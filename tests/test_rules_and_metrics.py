@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,3 +171,29 @@ def test_metrics_on_fixed_scores(scored):
     assert close(feb["amount_recall_pct"], Fraction(30000, 450))
     ff = sorted(r["txn_id"] for r in met.first_flag_payments(scored).collect())
     assert ff == [2, 3, 4]
+
+
+def test_metric_ranges_equal_a_plain_bootstrap(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"m{m}", 100 * m + i, dt.datetime(2024, 1, 1 + int(rng.integers(28)), int(rng.integers(24)), tzinfo=UTC),
+             Decimal(int(rng.integers(1, 10_000))) / 100 if i else None, int(m % 5 == 0), p, p > 0.5)
+            for m in range(200) for i in range(1 + m % 7) for p in [float(rng.random() * (0.9 if m % 5 else 1.2)) ** 2]]
+    table = spark.createDataFrame(rows, "merchant_id string, txn_id long, ts timestamp, amount decimal(18,2), class int, "
+                                        "probability double, flag boolean")
+    got = {r["metric"]: r for r in met.metric_intervals(table.repartition(3)).collect()}
+    parts = {"txn": met.txn_metrics, "merchant": met.merchant_metrics, "amount": met.amount_metrics,
+             "post_flag_amount": met.post_flag_amount_metrics}
+    for name, metric in parts.items():
+        row = metric(table).first()
+        for rate in ("queue_rate", "precision", "recall"):
+            assert got[f"{name}_{rate}"]["value"] == pytest.approx(row[rate], abs=1e-12)
+    own = [[r for r in rows if r[0] == f"m{m}"] for m in range(200)]
+    sums = np.array([(len(o), sum(r[6] for r in o), sum(r[6] and r[4] for r in o), sum(r[4] for r in o)) for o in own], dtype=float)
+    drawn = sums[rng.integers(0, 200, (4000, 200))].sum(axis=1)
+    plain = {"queue_rate": drawn[:, 1] / drawn[:, 0], "precision": drawn[:, 2] / drawn[:, 1], "recall": drawn[:, 2] / drawn[:, 3]}
+    for rate, values in plain.items():
+        r = got[f"txn_{rate}"]
+        assert np.percentile(values, 0.5) <= r["lower"] <= np.percentile(values, 5)
+        assert np.percentile(values, 95) <= r["upper"] <= np.percentile(values, 99.5)
+    unflagged = {r["metric"]: r for r in met.metric_intervals(table.withColumn("flag", F.lit(False)), repeats=20).collect()}
+    assert unflagged["txn_precision"][1:] == (None, None, None) and unflagged["amount_recall"][1:] == (0.0, 0.0, 0.0)
