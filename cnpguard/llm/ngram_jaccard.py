@@ -277,8 +277,15 @@ def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, columns unchanged.
 
-    Of several rows with that id one stays. Rows without an id are in no group and all stay.
+    Different texts that share an id are judged apart, and of rows equal in id and text one
+    stays. Rows without an id are in no group and all stay.
     """
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.col("text").cast("string")))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(key.alias("key"), "doc_id").where("key IS NOT NULL").distinct()
+    first = groups.distinct().join(ids, "key").groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    # Most groups are single texts, so the rows to drop are the shorter list.
+    dropped = groups.join(first, "component_id").where("key != first.key").select(F.col("key").alias("_key")).distinct()
+    kept = docs.join(dropped, key == F.col("_key"), "left_anti").withColumn("_key", key)
+    return kept.where("_key IS NOT NULL").dropDuplicates(["_key"]).unionByName(kept.where("_key IS NULL")).select(*docs.columns)

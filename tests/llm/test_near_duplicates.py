@@ -67,7 +67,8 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame(rows, DOCS)
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(docs).collect())
     assert got == [(0, 0), (0, 0), (3, 3), (3, 3), (5, 3), (6, 3), (6, 3)]
-    assert sorted(r.doc_id or 0 for r in keep_one_per_group(docs).collect()) == [0, 0, 3]
+    kept = sorted((r.doc_id or 0, r.text or "") for r in keep_one_per_group(docs).collect())
+    assert kept == [(0, ""), (0, a), (3, a), (3, b)]  # different texts of one id both stay
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
