@@ -187,7 +187,7 @@ class ModelParams:
     learning_rate: float = 0.1488
     subsample: float = 0.7649
     seed: int = 1
-    split_seed: int = 1729
+    split_seed: int | str = 1729
     n_splits: int = 5
     holdout_split: int = 5
     test_fraction: float = 0.25

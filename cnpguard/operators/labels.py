@@ -101,6 +101,11 @@ def _failed() -> Column:
 
 def chargeback_debit_status(chargebacks: DataFrame, ledger: DataFrame, payouts: DataFrame, cfg: Config) -> DataFrame:
     """Whether recovering each label chargeback failed: any kept attempt not submitted is a loss."""
+    return dated_debit_status(chargebacks, ledger, payouts, cfg).drop("original_txn_ts")
+
+
+def dated_debit_status(chargebacks: DataFrame, ledger: DataFrame, payouts: DataFrame, cfg: Config) -> DataFrame:
+    """``chargeback_debit_status`` with the time of the payment that was charged back."""
     failed = (
         debit_attempts(ledger, payouts)
         .where(_failed())
@@ -114,6 +119,7 @@ def chargeback_debit_status(chargebacks: DataFrame, ledger: DataFrame, payouts:
         "merchant_id",
         minor_to_major(F.col("amount_minor"), -1).alias("amount"),
         F.when(F.col("_loss"), F.lit("Loss")).otherwise(F.lit("Not Loss")).alias("debit_status"),
+        "original_txn_ts",
     )
 
 

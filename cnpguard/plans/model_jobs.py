@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -11,21 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cnpguard.config import DEFAULT, Config, utc
-from cnpguard.operators import drift
+from cnpguard.config import DEFAULT, Config, ModelParams, utc
+from cnpguard.operators import drift, reviews
 from cnpguard.operators import feature_table as ft
 from cnpguard.operators import features as feat
+from cnpguard.operators import labels as lab
 from cnpguard.operators import merchants as mer
 from cnpguard.operators import metrics as met
 from cnpguard.operators import model as mdl
 from cnpguard.operators import onboarding as onb
-from cnpguard.operators.payments import spine_merchants
+from cnpguard.operators.calibration import calibrate
+from cnpguard.operators.payments import in_period, is_successful, spine_merchants
 from cnpguard.plans.context import RunContext
 from cnpguard.plans.label_jobs import linked_merchants
 from cnpguard.plans.shopper_jobs import shopper_counts
 from cnpguard.sources.tables import dataset_path, write_and_reload, write_table
 
 MODEL_NAME = "fraud_classifier"
+TUNED_MODEL_NAME = "tuned_fraud_classifier"
+
+# Settings that tuning tries beside the configured one: shallower trees, and larger steps with fewer rounds.
+ALTERNATIVES = ({"depth": 5}, {"learning_rate": 0.3}, {"depth": 5, "learning_rate": 0.3})
 
 
 def build_payment_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
@@ -134,8 +143,8 @@ class _Training:
 
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config):
         ctx = RunContext(spark, source_dir, cfg).materialise()
-        self.cfg = cfg
-        full = write_and_reload(build_full_features(ctx), "model_features")
+        self.cfg, self.ctx = cfg, ctx
+        full = self.full = write_and_reload(build_full_features(ctx), "model_features")
         pop = ctx.model_population.select("txn_id", "class", "amount")
         self.rows = write_and_reload(
             full.drop("amount").join(pop, "txn_id", "inner"), "model_rows"
@@ -158,9 +167,9 @@ class _Training:
         return self.rows.join(s.select("txn_id", "side"), "txn_id", "inner")
 
 
-def model_path(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> str:
+def model_path(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT, name: str = MODEL_NAME) -> str:
     """Folder of the classifier fitted on this dataset under this configuration."""
-    return dataset_path(spark, f"models/{MODEL_NAME}/{cfg.digest}", source_dir)
+    return dataset_path(spark, f"models/{name}/{cfg.digest}", source_dir)
 
 
 def saved_model(spark: SparkSession, source_dir: str, cfg: Config) -> PipelineModel:
@@ -182,6 +191,41 @@ def train_fraud_classifier(spark: SparkSession, source_dir: str, cfg: Config = D
     return scored.select("txn_id", "merchant_id", F.col("class").cast("int"), "probability", "flag")
 
 
+def tune_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+                    alternatives: Sequence[dict] = ALTERNATIVES) -> DataFrame:
+    """Try the configured setting and ``alternatives`` on validation merchants; save the best as a model of its own.
+
+    A quarter of the training merchants is set aside for validation. Each fit stops when these
+    payments no longer gain from another tree. The best setting is then fitted on all training
+    merchants, with the rounds it needed, and only then meets the test merchants.
+    """
+    run, split = _Training(spark, source_dir, cfg), cfg.model.holdout_split
+    train = mdl.weighted_training_rows(run.rows, run.splits, run.weights, split)
+    merchants = train.select("merchant_id").distinct()
+    aside = mdl.hold_out(merchants, math.ceil(cfg.model.test_fraction * merchants.count()), "validation", cfg.model)
+    train = write_and_reload(train.join(aside, "merchant_id"), "tuning_rows")
+
+    def auc(model: PipelineModel, rows: DataFrame) -> float | None:
+        return met.roc_auc(mdl.score(model, rows, cfg.model.threshold)).first()["auc"]
+
+    def attempt(setting: dict) -> tuple[ModelParams, float | None]:
+        params = replace(cfg.model, **setting)
+        model = mdl.fit(train, run.feature_cols, params, validation="held_out")
+        return replace(params, rounds=model.stages[-1].getNumTrees), auc(model, train.where("held_out"))
+
+    settings = [{}, *alternatives]
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        tried = list(pool.map(attempt, settings))
+    best = min(tried, key=lambda t: (t[1] is None, -(t[1] or 0.0), t[0].rounds))
+    model = mdl.fit(train, run.feature_cols, best[0])
+    model.write().overwrite().save(model_path(spark, source_dir, cfg, TUNED_MODEL_NAME))
+    test_auc = auc(model, run.side(split, "test"))
+    return spark.createDataFrame(
+        [(p.depth, p.learning_rate, p.subsample, p.rounds, found, (p, found) == best, test_auc if (p, found) == best else None)
+         for p, found in tried],
+        "depth int, learning_rate double, subsample double, rounds int, validation_auc double, chosen boolean, test_auc double")
+
+
 def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Score both sides of the hold-out split with the saved model and write the scored table."""
     model = saved_model(spark, source_dir, cfg)
@@ -192,6 +236,25 @@ def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT)
     return write_and_reload(scored, "scored_payments")
 
 
+def calibrated_scores(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Probabilities of the held-out merchants' payments, corrected to match the fraud shares seen among them."""
+    return calibrate(score_payments(spark, source_dir, cfg).where("side = 'test'"), cfg.model)
+
+
+def stop_at_flag_backtest(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Losses avoided and sales turned away per month, had each held-out merchant been stopped at its first flag."""
+    scored = score_payments(spark, source_dir, cfg).where("side = 'test'")
+    ctx = RunContext(spark, source_dir, cfg)
+    sales = ctx.current.where(is_successful() & in_period(cfg.period.start, cfg.period.end)).select(
+        F.col("txn_id").cast("string").alias("id"), "merchant_id", "ts", "amount")
+    losses = lab.dated_debit_status(ctx.t.chargebacks, ctx.t.ledger, ctx.t.payouts, cfg).where("debit_status = 'Loss'").select(
+        F.col("chargeback_id").alias("id"), "merchant_id", F.col("original_txn_ts").alias("ts"), "amount")
+    first, after = cfg.period.start, cfg.period.end
+    count = (after.year - first.year) * 12 + after.month - first.month
+    months = [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(count)]
+    return reviews.stop_at_flag(scored, sales, losses, months)
+
+
 def holdout_report(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Accuracy of the saved classifier on its training payments next to that on the held-out merchants."""
     return met.side_report(score_payments(spark, source_dir, cfg))
@@ -259,6 +322,25 @@ def top_feature_importances(spark: SparkSession, source_dir: str, cfg: Config =
     return spark.createDataFrame(rows, schema)
 
 
+def _to_review(rows: DataFrame, ctx: RunContext, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The period's payments made through pay links or the virtual terminal."""
+    eligible = ctx.source_class.where(F.col("subtype_code") != 2).select("txn_id")
+    return rows.where(in_period(start, end)).join(eligible, "txn_id", "left_semi")
+
+
+def _score_period(ctx: RunContext, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    spark = ctx.spark
+    features = build_full_features(ctx, _to_review(ctx.spine, ctx, start, end))
+    model = saved_model(spark, ctx.source_dir, ctx.cfg)
+    scored = mdl.score(model, features, ctx.cfg.model.threshold).select(
+        "txn_id", "merchant_id", "ts", "probability", "flag"
+    )
+    label = f"{start:%Y%m%d}_{end:%Y%m%d}"
+    out = f"{dataset_path(spark, 'review_flags', ctx.source_dir)}/period={label}"
+    write_table(scored, out)
+    return spark.read.parquet(out)
+
+
 def score_new_period(
     spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
     start: dt.datetime = utc(2023, 7, 1), end: dt.datetime = utc(2023, 8, 1),
@@ -268,16 +350,30 @@ def score_new_period(
     Features use only history before each payment. Flags are written to a folder
     partitioned by period; rerunning a period replaces only that partition.
     """
+    return _score_period(RunContext(spark, source_dir, cfg).materialise(), start, end)
+
+
+def merchant_review_queue(
+    spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+    start: dt.datetime = utc(2023, 7, 1), end: dt.datetime = utc(2023, 8, 1),
+) -> DataFrame:
+    """Merchants flagged in a period in the order to review them, with the money that is at stake."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
-    spine = ctx.spine.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    eligible = ctx.source_class.where(F.col("subtype_code") != 2).select("txn_id")
-    spine = spine.join(eligible, "txn_id", "left_semi")
-    features = build_full_features(ctx, spine)
+    scored = _score_period(ctx, start, end).join(ctx.spine.select("txn_id", "amount"), "txn_id")
+    return reviews.review_queue(
+        scored, ctx.payouts, mer.payments_disabled_merchants(ctx.t.merchants, cfg), linked_merchants(spark, source_dir, cfg))
+
+
+def flag_reasons(
+    spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
+    start: dt.datetime = utc(2023, 7, 1), end: dt.datetime = utc(2023, 8, 1),
+) -> DataFrame:
+    """The five features that raised the probability of each payment flagged in a period the most."""
     model = saved_model(spark, source_dir, cfg)
-    scored = mdl.score(model, features, cfg.model.threshold).select(
-        "txn_id", "merchant_id", "ts", "probability", "flag"
-    )
-    label = f"{start:%Y%m%d}_{end:%Y%m%d}"
-    out = f"{dataset_path(spark, 'review_flags', source_dir)}/period={label}"
-    write_table(scored, out)
-    return spark.read.parquet(out)
+    run = _Training(spark, source_dir, cfg)
+    features = model.stages[0].getInputCols()
+    trained = run.side(cfg.model.holdout_split, "train").withColumns({"_rows": F.lit(1), "_none": F.lit(0)})
+    counts = write_and_reload(drift.value_counts(trained, features, "_rows", "_none"), "value_counts")
+    typical = drift.quantile_edges(counts, bins=2).select("feature", F.get("edges", F.lit(0)).alias("value"))
+    scored = mdl.score(model, _to_review(run.full, run.ctx, start, end), cfg.model.threshold)
+    return reviews.flag_reasons(write_and_reload(scored.where("flag"), "flagged_payments"), typical, model)
