@@ -28,7 +28,7 @@ from cnpguard.operators.payments import in_period, is_successful, spine_merchant
 from cnpguard.plans.context import RunContext
 from cnpguard.plans.label_jobs import linked_merchants
 from cnpguard.plans.shopper_jobs import shopper_counts
-from cnpguard.sources.tables import dataset_path, write_and_reload, write_table
+from cnpguard.sources.tables import dataset_path, path_exists, write_and_reload, write_table
 
 MODEL_NAME = "fraud_classifier"
 TUNED_MODEL_NAME = "tuned_fraud_classifier"
@@ -172,22 +172,27 @@ def model_path(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT, name
     return dataset_path(spark, f"models/{name}/{cfg.digest}", source_dir)
 
 
-def saved_model(spark: SparkSession, source_dir: str, cfg: Config) -> PipelineModel:
-    """The saved classifier of this dataset, fitted and saved first if there is none yet."""
+def _fit_and_save(run: _Training) -> PipelineModel:
+    model = run.fit(run.cfg.model.holdout_split)
+    model.write().overwrite().save(model_path(run.ctx.spark, run.ctx.source_dir, run.cfg))
+    return model
+
+
+def saved_model(spark: SparkSession, source_dir: str, cfg: Config, run: _Training | None = None) -> PipelineModel:
+    """The saved classifier of this dataset, fitted and saved first if there is none yet.
+
+    It is then fitted on the inputs in ``run``, where a job has them at hand.
+    """
     path = model_path(spark, source_dir, cfg)
-    jvm = spark.sparkContext._jvm
-    meta = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
-    if not meta.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(meta):
-        train_fraud_classifier(spark, source_dir, cfg)
+    if not path_exists(spark, f"{path}/metadata"):
+        _fit_and_save(run or _Training(spark, source_dir, cfg))
     return PipelineModel.load(path)
 
 
 def train_fraud_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Fit on the hold-out split's training side, save the model, score its test side."""
     run = _Training(spark, source_dir, cfg)
-    model = run.fit(cfg.model.holdout_split)
-    model.write().overwrite().save(model_path(spark, source_dir, cfg))
-    scored = mdl.score(model, run.side(cfg.model.holdout_split, "test"), cfg.model.threshold)
+    scored = mdl.score(_fit_and_save(run), run.side(cfg.model.holdout_split, "test"), cfg.model.threshold)
     return scored.select("txn_id", "merchant_id", F.col("class").cast("int"), "probability", "flag")
 
 
@@ -228,8 +233,8 @@ def tune_classifier(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
 
 def score_payments(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Score both sides of the hold-out split with the saved model and write the scored table."""
-    model = saved_model(spark, source_dir, cfg)
     run = _Training(spark, source_dir, cfg)
+    model = saved_model(spark, source_dir, cfg, run)
     scored = mdl.score(model, run.side(cfg.model.holdout_split, None), cfg.model.threshold).select(
         "txn_id", "merchant_id", "ts", "amount", F.col("class").cast("int"), "side", "probability", "flag"
     )
@@ -369,8 +374,8 @@ def flag_reasons(
     start: dt.datetime = utc(2023, 7, 1), end: dt.datetime = utc(2023, 8, 1),
 ) -> DataFrame:
     """The five features that raised the probability of each payment flagged in a period the most."""
-    model = saved_model(spark, source_dir, cfg)
     run = _Training(spark, source_dir, cfg)
+    model = saved_model(spark, source_dir, cfg, run)
     features = model.stages[0].getInputCols()
     trained = run.side(cfg.model.holdout_split, "train").withColumns({"_rows": F.lit(1), "_none": F.lit(0)})
     counts = write_and_reload(drift.value_counts(trained, features, "_rows", "_none"), "value_counts")

@@ -3,6 +3,7 @@
 import dataclasses
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cnpguard.config import DEFAULT, ModelParams
@@ -14,7 +15,11 @@ SMALL = dataclasses.replace(DEFAULT, model=ModelParams(rounds=4, depth=3))
 
 @pytest.fixture(scope="module")
 def scored(spark, sf001):
-    return model_jobs.score_payments(spark, sf001, SMALL)
+    """Scored payments. The jobs that train share one set of training inputs, as building it takes most of their time."""
+    inputs = model_jobs._Training(spark, sf001, SMALL)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(model_jobs, "_Training", lambda *args: inputs)
+        yield model_jobs.score_payments(spark, sf001, SMALL)
 
 
 def test_feature_tables_keep_each_spine_payment_once_without_nulls(spark, sf001):
@@ -72,3 +77,47 @@ def test_consistency_audit_names_each_rule_once(spark, sf001):
     rows = ops_jobs.consistency_audit(spark, sf001).collect()
     assert len(rows) == len({r["rule"] for r in rows}) > 0
     assert all(r["violations"] >= 0 for r in rows)
+
+
+def test_tuning_keeps_the_best_setting_in_a_model_of_its_own(spark, sf001, scored):
+    rows = model_jobs.tune_classifier(spark, sf001, SMALL, alternatives=({"depth": 2},)).collect()
+    assert [(r["depth"], r["learning_rate"]) for r in rows] == [(3, SMALL.model.learning_rate), (2, SMALL.model.learning_rate)]
+    assert all(1 <= r["rounds"] <= 4 and r["validation_auc"] > 0.5 for r in rows)
+    chosen, = [r for r in rows if r["chosen"]]
+    assert chosen["validation_auc"] == max(r["validation_auc"] for r in rows) and chosen["test_auc"] >= 0.55
+    assert [r["test_auc"] for r in rows if not r["chosen"]] == [None]
+    paths = [model_jobs.model_path(spark, sf001, SMALL, name) for name in (model_jobs.MODEL_NAME, model_jobs.TUNED_MODEL_NAME)]
+    assert paths[0] != paths[1] and PipelineModel.load(paths[1]).stages[-1].getNumTrees == chosen["rounds"]
+
+
+def test_calibrated_scores_are_nearer_to_the_classes(spark, sf001, scored):
+    out = model_jobs.calibrated_scores(spark, sf001, SMALL).cache()
+    assert out.count() == scored.where("side = 'test'").count()
+    errors = out.agg(F.avg(F.pow(F.col("calibrated") - F.col("class"), 2)).alias("after"),
+                     F.avg(F.pow(F.col("probability") - F.col("class"), 2)).alias("before")).first()
+    assert errors["after"] <= 1.1 * errors["before"]
+    out.unpersist()
+
+
+def test_backtest_splits_the_sales_of_test_merchants(spark, sf001, scored):
+    rows = model_jobs.stop_at_flag_backtest(spark, sf001, SMALL).collect()
+    assert len(rows) == 7
+    assert all(r["stopped_good_sales_amount"] <= r["stopped_sales_amount"] <= r["sales_amount"] for r in rows)
+    assert all(r["avoided_loss_amount"] <= r["loss_amount"] for r in rows)
+    tested = scored.where("side = 'test'").select("merchant_id").distinct()
+    volume = label_jobs.merchant_gpv_status(spark, sf001).join(tested, "merchant_id").agg(F.sum("gpv_amount")).first()[0]
+    assert 0 < sum(r["sales_amount"] for r in rows) <= volume
+
+
+def test_queue_and_reasons_cover_the_flagged_payments(spark, sf001, scored):
+    july = model_jobs.score_new_period(spark, sf001, SMALL).where("flag").select("txn_id", "merchant_id").toPandas()
+    queue = model_jobs.merchant_review_queue(spark, sf001, SMALL).toPandas()
+    assert set(queue.merchant_id) == set(july.merchant_id) and sorted(queue.queue_rank) == list(range(1, len(queue) + 1))
+    reasons = model_jobs.flag_reasons(spark, sf001, SMALL).toPandas()
+    assert set(reasons.txn_id) <= set(july.txn_id) and len(reasons)
+    assert (reasons.effect > 0).all() and (reasons.value != reasons.typical_value).all() and reasons.reason.max() <= 5
+
+
+def test_cross_validation_averages_nine_shares(spark, sf001, scored):
+    rows = {r["metric"]: r["value"] for r in model_jobs.cross_validate_classifier(spark, sf001, SMALL).collect()}
+    assert len(rows) == 9 and all(0 <= v <= 1 for v in rows.values())
