@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from cnpguard.config import DAY_US, DEFAULT, Config
 from cnpguard.operators import features as feat
+from cnpguard.operators import history
 
 UTC = dt.timezone.utc
 SPINE = T.StructType([
@@ -108,3 +109,33 @@ def test_later_events_never_change_history(spark):
     before = feat.decline_history_features(spark.createDataFrame(events, EVENTS), sp, DEFAULT)
     after = feat.decline_history_features(spark.createDataFrame(events + later, EVENTS), sp, DEFAULT)
     assert sorted(before.collect()) == sorted(after.collect())
+
+
+@pytest.mark.parametrize("busy_rows", [0, 10**6])
+def test_busy_merchants_split_by_bucket_have_the_same_totals(spark, busy_rows):
+    events, points = _random_rows(5, 300, 90)
+    declines = feat.decline_events(spark.createDataFrame(events, EVENTS), DEFAULT)
+    rows = history.totals_before(feat.spine_points(spark.createDataFrame(points, SPINE)), [declines],
+                                 ["decline_count_7d", "decline_count_lifetime"], bucket_us=DAY_US, busy_rows=busy_rows)
+    expect = {pid: (count, life) for pid, (_, count, life) in _brute_force(events, points, 7).items()}
+    assert {r["txn_id"]: (r["decline_count_7d"], r["decline_count_lifetime"]) for r in rows.collect()} == expect
+
+
+def _shuffled_columns(df):
+    """How many columns the timeline of ``df`` has where it is shuffled."""
+    return max(node.output().size() for node in _nodes(df._jdf.queryExecution().optimizedPlan())
+               if node.nodeName() == "RepartitionByExpression")
+
+
+def _nodes(plan):
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def test_rows_stay_narrow_in_the_shuffle(spark):
+    events, points = _random_rows(3, 20, 10)
+    rows = spark.createDataFrame(events, EVENTS)
+    out = feat.decline_history_features(rows, spark.createDataFrame(points, SPINE), DEFAULT)
+    assert _shuffled_columns(out) < len(feat.decline_measures(DEFAULT))
