@@ -73,6 +73,15 @@ def test_new_period_scores_equal_those_of_the_same_payments(spark, sf001, scored
     assert both.where(F.abs(F.col("probability") - F.col("known")) > 1e-9).count() == 0
 
 
+def test_without_a_saved_model_a_period_is_scored_from_the_training_inputs(spark, sf001, scored, monkeypatch):
+    monkeypatch.setattr(model_jobs, "_is_saved", lambda *args: False)
+    monkeypatch.setattr(model_jobs, "build_full_features", None)
+    july = model_jobs.score_new_period(spark, sf001, SMALL)
+    known = scored.where("ts >= TIMESTAMP'2023-07-01' AND ts < TIMESTAMP'2023-08-01'")
+    assert july.select("txn_id", "probability").exceptAll(known.select("txn_id", "probability")).isEmpty()
+    assert july.count() == known.count() > 0
+
+
 def test_consistency_audit_names_each_rule_once(spark, sf001):
     rows = ops_jobs.consistency_audit(spark, sf001).collect()
     assert len(rows) == len({r["rule"] for r in rows}) > 0
