@@ -1,8 +1,8 @@
 """The model tables: payment-level features, merchant features, and their one join.
 
-Payment features come from one timeline pass plus joins on ``txn_id``. Merchant
-features are built at merchant grain (one row per spine merchant, defaults applied
-there so merchants with no application get them too) and joined to payments once.
+Payment features come from one timeline pass that takes a payment's own attributes along.
+Merchant features are built at merchant grain (one row per spine merchant, defaults applied
+there so merchants with no application get them too) and join payments at the end of that pass.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from cnpguard.config import Config
 from cnpguard.functions.text import ordinal_code
 from cnpguard.operators import features as feat
 from cnpguard.operators import onboarding as onb
-from cnpguard.operators.hot_keys import hot_keys, join_split
 
 KEYS = ("txn_id", "merchant_id", "ts")
+# Attributes of a payment's own row that are features.
+ATTRIBUTES = ("subtype_code", "store_flag", "plugin_flag", "standalone_flag", "invoicing_flag", "channel_code", "days_since_created")
 
 
 def payment_feature_table(
@@ -30,16 +31,21 @@ def payment_feature_table(
     first_attempts: DataFrame,
     urls: DataFrame,
     cfg: Config,
+    merchant_features: DataFrame | None = None,
 ) -> DataFrame:
-    """All payment-level features of the spine, one row per ``txn_id``, no nulls left."""
-    hist = feat.all_history_features(current, spine, declines, chargebacks, payouts, bank_accounts, cfg)
-    with_rates = feat.history_rate_features(hist, cfg, keep=True)
-    attrs = feat.payment_attributes(current, spine, first_attempts).drop(
-        "merchant_id", "source_class", "subtype", "channel")
-    df = spine.select("txn_id", "amount").join(with_rates, "txn_id", "inner").join(attrs, "txn_id", "left")
-    df = join_split(df, urls.select("merchant_id", "has_url"), "merchant_id", "txn_id", hot_keys(spine, "merchant_id"))
-    keys = list(KEYS) + ["amount"]
-    features = [c for c in df.columns if c not in keys]
+    """All payment-level features of the spine, one row per ``txn_id``, no nulls left.
+
+    ``spine`` has the columns that payment attributes come from. What a merchant's payments have in common,
+    with ``merchant_features`` if given, meets them in the timeline pass, so wide rows are never shuffled.
+    """
+    hist = feat.all_history_features(
+        current, spine.select("*", *feat.row_attributes()), declines, chargebacks, payouts, bank_accounts, cfg,
+        carried=[F.col(c) for c in ("amount", *ATTRIBUTES)],
+        beside=_per_merchant(first_attempts, urls, merchant_features))
+    df = feat.history_rate_features(hist, cfg, keep=True).withColumn("days_since_first_attempt", feat.days_since_first_attempt())
+    merchant_cols = [c for c in merchant_features.columns if c != "merchant_id"] if merchant_features is not None else []
+    last = [*ATTRIBUTES, "days_since_first_attempt", "has_url", *merchant_cols]
+    features = [c for c in df.columns if c not in (*KEYS, "amount", "first_attempt_ts", *last)] + last
     return df.select(
         *[F.col(k) for k in KEYS],
         F.col("amount"),
@@ -48,6 +54,12 @@ def payment_feature_table(
     )
 
 
+def _per_merchant(first_attempts: DataFrame, urls: DataFrame, merchant_features: DataFrame | None) -> DataFrame:
+    """What a merchant's payments have in common; ``urls`` has a row for each of the merchants."""
+    table = urls.select("merchant_id", "has_url").join(first_attempts, "merchant_id", "left")
+    return table if merchant_features is None else table.join(merchant_features, "merchant_id", "left")
+
+
 def _code(name: str, col: Column) -> Column:
     mapping, fallback = C.CODE_TABLES[name]
     return ordinal_code(col, mapping, fallback)
@@ -115,16 +127,6 @@ def merchant_feature_table(
     )
 
 
-def full_feature_table(payment_features: DataFrame, merchant_features: DataFrame, spine: DataFrame) -> DataFrame:
-    """Payment features with their merchant's features attached by one left join; ``spine`` shows which merchants are hot."""
-    merchant_cols = [c for c in merchant_features.columns if c != "merchant_id"]
-    joined = join_split(payment_features, merchant_features, "merchant_id", "txn_id", hot_keys(spine, "merchant_id"))
-    return joined.select(
-        *[c for c in payment_features.columns],
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in merchant_cols],
-    )
-
-
 # Columns never fed to the model: keys and label inputs, chargeback history (it
 # overlaps the label), and fixed redundant or near-constant columns.
 NON_FEATURES = ("txn_id", "merchant_id", "ts", "amount", "class", "label", "side", "split", "weight")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cnpguard import config as C
 from cnpguard.config import DEFAULT, Config, ModelParams, utc
 from cnpguard.operators import drift, reviews
 from cnpguard.operators import feature_table as ft
@@ -37,12 +38,13 @@ TUNED_MODEL_NAME = "tuned_fraud_classifier"
 ALTERNATIVES = ({"depth": 5}, {"learning_rate": 0.3}, {"depth": 5, "learning_rate": 0.3})
 
 
-def build_payment_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
-    spine = spine if spine is not None else ctx.spine
+def build_payment_features(ctx: RunContext, spine: DataFrame | None = None, merchant_features: DataFrame | None = None) -> DataFrame:
+    """Payment features of ``spine``, rows of the context's detailed spine, beside those of their merchants if given."""
+    spine = spine if spine is not None else ctx.detailed_spine
     cfg = ctx.cfg
     return ft.payment_feature_table(
         ctx.current, spine, ctx.declines, ctx.history_chargebacks, ctx.payouts, ctx.bank_accounts,
-        ctx.first_attempts, mer.merchant_urls(ctx.t.merchants, spine, cfg), cfg,
+        ctx.first_attempts, mer.merchant_urls(ctx.t.merchants, spine, cfg), cfg, merchant_features,
     )
 
 
@@ -58,8 +60,20 @@ def build_merchant_features(ctx: RunContext, spine: DataFrame) -> DataFrame:
 
 
 def build_full_features(ctx: RunContext, spine: DataFrame | None = None) -> DataFrame:
-    spine = spine if spine is not None else ctx.spine
-    return ft.full_feature_table(build_payment_features(ctx, spine), build_merchant_features(ctx, spine), spine)
+    spine = spine if spine is not None else ctx.detailed_spine
+    return build_payment_features(ctx, spine, build_merchant_features(ctx, spine))
+
+
+def build_classed_features(ctx: RunContext) -> DataFrame:
+    """All features of the spine with the class of each payment, which is that of its merchant."""
+    merchants = build_merchant_features(ctx, ctx.spine)
+    classes = lab.merchant_classes(spine_merchants(ctx.spine), ctx.risk_rates, ctx.cfg.label_rules)
+    full = build_payment_features(ctx, merchant_features=merchants.join(classes, "merchant_id", "left"))
+    return full.withColumn("class", F.col("class").cast("int"))
+
+
+def _in_model_population(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("subtype_code") != C.SUBTYPE_CODES["Ecommerce"])
 
 
 def merchant_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -83,9 +97,8 @@ def full_feature_table(spark: SparkSession, source_dir: str, cfg: Config = DEFAU
 def feature_matrix(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Model population rows with the numeric feature vector and the class."""
     ctx = RunContext(spark, source_dir, cfg).materialise()
-    full = build_full_features(ctx)
-    cols = ft.feature_columns(full)
-    rows = full.join(ctx.model_population.select("txn_id", "class"), "txn_id", "inner")
+    rows = _in_model_population(build_classed_features(ctx))
+    cols = ft.feature_columns(rows)
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     return assembler.transform(rows).select("txn_id", "merchant_id", "features", "class")
 
@@ -103,9 +116,10 @@ def feature_drift(spark: SparkSession, source_dir: str, cfg: Config = DEFAULT,
     """
     ctx = RunContext(spark, source_dir, cfg).materialise()
     sides = {"_base": (F.col("ts") < F.lit(since)).cast("long"), "_current": (F.col("ts") >= F.lit(since)).cast("long")}
-    history = feat.all_history_features(ctx.current, ctx.spine, ctx.declines, None, ctx.payouts, ctx.bank_accounts, cfg)
-    attributes = feat.payment_attributes(ctx.current, ctx.spine, ctx.first_attempts).drop("merchant_id")
-    payments = ctx.spine.select("txn_id", "amount").join(history.drop("merchant_id"), "txn_id").join(attributes, "txn_id").withColumns(sides)
+    payments = feat.all_history_features(
+        ctx.current, ctx.detailed_spine.select("*", *feat.row_attributes()), ctx.declines, None, ctx.payouts, ctx.bank_accounts, cfg,
+        carried=[F.col(c) for c in ("amount", *ft.ATTRIBUTES)], beside=ctx.first_attempts,
+    ).withColumns({"days_since_first_attempt": feat.days_since_first_attempt(), **sides})
     weights = ctx.spine.withColumns(sides).groupBy("merchant_id").agg(*[F.sum(c).alias(c) for c in sides])
     merchants = build_merchant_features(ctx, ctx.spine)
     own = [c for c in _numeric(payments) if c not in sides]
@@ -144,12 +158,9 @@ class _Training:
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config):
         ctx = RunContext(spark, source_dir, cfg).materialise()
         self.cfg, self.ctx = cfg, ctx
-        full = self.full = write_and_reload(build_full_features(ctx), "model_features")
-        pop = ctx.model_population.select("txn_id", "class", "amount")
-        self.rows = write_and_reload(
-            full.drop("amount").join(pop, "txn_id", "inner"), "model_rows"
-        )
-        self.feature_cols = ft.feature_columns(full)
+        self.full = write_and_reload(build_classed_features(ctx), "model_features")
+        self.rows = _in_model_population(self.full)
+        self.feature_cols = ft.feature_columns(self.full)
         self.splits = write_and_reload(
             mdl.merchant_disjoint_split(self.rows.select("txn_id", "merchant_id", "class"), cfg.model),
             "model_splits",
@@ -344,7 +355,7 @@ def _score_period(spark: SparkSession, source_dir: str, cfg: Config, start: dt.d
     """
     if _is_saved(spark, source_dir, cfg):
         run, ctx = None, RunContext(spark, source_dir, cfg).materialise()
-        features = build_full_features(ctx, write_and_reload(_to_review(ctx.spine, ctx, start, end), "payments_to_review"))
+        features = build_full_features(ctx, write_and_reload(_to_review(ctx.detailed_spine, ctx, start, end), "payments_to_review"))
     else:
         run = _Training(spark, source_dir, cfg)
         ctx, features = run.ctx, _to_review(run.full, run.ctx, start, end)

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cnpguard.config import DAY_US, DEFAULT, Config
@@ -139,3 +140,28 @@ def test_rows_stay_narrow_in_the_shuffle(spark):
     rows = spark.createDataFrame(events, EVENTS)
     out = feat.decline_history_features(rows, spark.createDataFrame(points, SPINE), DEFAULT)
     assert _shuffled_columns(out) < len(feat.decline_measures(DEFAULT))
+
+
+@pytest.mark.parametrize("busy_rows", [0, history.BUSY_ROWS])
+def test_events_outside_the_period_of_the_points_are_added_up_first(spark, busy_rows):
+    rng = random.Random(3)
+    first, after = 20 * DAY_US, 30 * DAY_US
+    events = spark.createDataFrame(
+        [(rng.choice("ab"), rng.randrange(40 * DAY_US), rng.randrange(1, 9)) for _ in range(400)] + [("a", first, 100), ("b", first - 1, 100)],
+        "merchant_id string, us long, n long")
+    points = spark.createDataFrame(
+        [(k, i, us, i) for i, (k, us) in enumerate((k, us) for k in "abc" for us in (first, first + DAY_US + 7, after - 1))],
+        "merchant_id string, id long, us long, tie long")
+    family = history.event_copies(events, "merchant_id", events["us"], {"n": events["n"]}, (1, 14), lifetime=True)
+    beside = spark.createDataFrame([("a", 1.5), ("c", 2.5)], "merchant_id string, share double")
+
+    def totals(**known):
+        out = history.totals_before(points, [family], ["n_lifetime", "n_1d", "n_14d"], busy_rows=busy_rows, beside=beside, **known)
+        return sorted(map(tuple, out.select("id", "n_lifetime", "n_1d", "n_14d", "share").collect()))
+
+    known = totals(within=(first, after))
+    assert known == totals()
+    assert [r[4] for r in known] == [1.5] * 3 + [None] * 3 + [2.5] * 3
+    rows = history._condensed(history._copies([family], "merchant_id"), F.sum, "merchant_id", (first, after))
+    assert rows.where(rows["us"] < first).count() == 6  # two merchants, three copies
+    assert rows.where(rows["us"] >= after).isEmpty()

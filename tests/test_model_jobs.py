@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cnpguard.config import DEFAULT, ModelParams
 from cnpguard.operators import feature_table as ft
 from cnpguard.plans import label_jobs, model_jobs, ops_jobs, payment_jobs
+from cnpguard.plans.context import RunContext
 
 SMALL = dataclasses.replace(DEFAULT, model=ModelParams(rounds=4, depth=3))
 
@@ -38,6 +39,13 @@ def test_feature_tables_keep_each_spine_payment_once_without_nulls(spark, sf001)
     assert merchants.count() == spine.select("merchant_id").distinct().count()
 
 
+@pytest.mark.parametrize("build", [model_jobs.build_full_features])
+def test_finished_features_are_never_shuffled(spark, sf0001, capsys, build):
+    build(RunContext(spark, sf0001, DEFAULT).materialise()).explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    assert shuffles and not any("decline_count_lifetime" in part for part in shuffles)
+
+
 def test_matrix_has_one_vector_per_model_payment(spark, sf001):
     matrix = model_jobs.feature_matrix(spark, sf001).cache()
     population = label_jobs.model_population(spark, sf001)
