@@ -39,7 +39,7 @@ def test_feature_tables_keep_each_spine_payment_once_without_nulls(spark, sf001)
     assert merchants.count() == spine.select("merchant_id").distinct().count()
 
 
-@pytest.mark.parametrize("build", [model_jobs.build_payment_features, model_jobs.build_full_features])
+@pytest.mark.parametrize("build", [model_jobs.build_payment_features, model_jobs.build_full_features, model_jobs.build_classed_features])
 def test_finished_features_are_never_shuffled(spark, sf0001, capsys, build):
     build(RunContext(spark, sf0001, DEFAULT).materialise()).explain("formatted")
     shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
