@@ -142,6 +142,23 @@ def test_rows_stay_narrow_in_the_shuffle(spark):
     assert _shuffled_columns(out) < len(feat.decline_measures(DEFAULT))
 
 
+def test_sums_run_on_over_batches_without_a_window_over_the_points(spark):
+    events, points = _random_rows(5, 300, 90)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        out = history.totals_before(
+            feat.spine_points(spark.createDataFrame(points, SPINE)), [feat.decline_events(spark.createDataFrame(events, EVENTS), DEFAULT)],
+            ["decline_count_7d", "decline_count_lifetime"])
+        found = {r["txn_id"]: (r["decline_count_7d"], r["decline_count_lifetime"]) for r in out.collect()}
+    finally:
+        spark.conf.set(batch, usual)
+    assert found == {pid: (count, life) for pid, (_, count, life) in _brute_force(events, points, 7).items()}
+    names = [node.nodeName() for node in _nodes(out._jdf.queryExecution().optimizedPlan())]
+    assert "Window" not in names[:names.index("RepartitionByExpression")]
+
+
 @pytest.mark.parametrize("busy_rows", [0, history.BUSY_ROWS])
 def test_events_outside_the_period_of_the_points_are_added_up_first(spark, busy_rows):
     rng = random.Random(3)
